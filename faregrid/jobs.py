@@ -297,3 +297,26 @@ def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     rows = silver.build_silver(bronze, zones, broadcastable=small)
     marts = {name: build(rows) for name, build in gold.MARTS.items()}
     return quality.gold_reconciliation(bronze, rows, silver.rejected_trips(bronze), marts)
+
+
+# --------------------------------------------------------------------------- ingestion routes
+
+
+def bronze_incremental_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every trip landing file into Bronze; a second run adds nothing."""
+    from faregrid.streaming import ingest
+
+    root = storage.run_root(spark, "bronze_incremental_ingest")
+    ingest.ingest_incremental(spark, folder, f"{root}/bronze", pattern=TRIP_FILES)
+    ingest.ingest_incremental(spark, folder, f"{root}/bronze", pattern=TRIP_FILES)
+    return ingest.read_stream_bronze(spark, f"{root}/bronze")
+
+
+def ingestion_route_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Both ingestion routes over the same landing files, compared on business rows."""
+    from faregrid.streaming import ingest
+
+    root = storage.run_root(spark, "ingestion_route_parity")
+    batch = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/batch", pattern=TRIP_FILES)
+    ingest.ingest_incremental(spark, folder, f"{root}/stream", pattern=TRIP_FILES)
+    return quality.route_parity(spark.read.parquet(batch.path), ingest.read_stream_bronze(spark, f"{root}/stream"))

@@ -376,3 +376,21 @@ def bronze_audit(bronze: DataFrame, cols: list[str] | None = None) -> DataFrame:
         )
     )
     return nulls.unionByName(stat_rows).unionByName(dup)
+
+
+def route_parity(batch: DataFrame, stream: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Multiset comparison of two loads on the business columns.
+
+    Both sides are unioned with a side marker and grouped once on the
+    business columns (NULL equal to NULL, NaN equal to NaN), so a heavily
+    repeated row is combined map-side instead of joined pairwise.
+    """
+    cols = schemas.BUSINESS_COLUMNS if cols is None else cols
+    both = batch.selectExpr(*cols, "1 AS __b", "0 AS __s").unionByName(stream.selectExpr(*cols, "0 AS __b", "1 AS __s"))
+    per_row = both.groupBy(*cols).agg(F.expr("sum(__b) AS b"), F.expr("sum(__s) AS s"))
+    return per_row.agg(
+        F.expr("CAST(coalesce(sum(b), 0) AS BIGINT) AS batch_rows"),
+        F.expr("CAST(coalesce(sum(s), 0) AS BIGINT) AS stream_rows"),
+        F.expr("CAST(coalesce(sum(greatest(b - s, 0)), 0) AS BIGINT) AS only_in_batch"),
+        F.expr("CAST(coalesce(sum(greatest(s - b, 0)), 0) AS BIGINT) AS only_in_stream"),
+    ).selectExpr("*", "only_in_batch = 0 AND only_in_stream = 0 AS equal")

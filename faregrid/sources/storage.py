@@ -208,13 +208,18 @@ def publish(spark: SparkSession, name: str, path: str, partitioned: bool = False
     return full
 
 
-def publish_if_absent(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> bool:
+def publish_if_absent(
+    spark: SparkSession, name: str, path: str, partitioned: bool = False, options: dict[str, str] | None = None
+) -> bool:
     """Create the named table only if no table of that name exists; True if created."""
     full = qualified(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {full.split('.')[0]}")
     if spark.catalog.tableExists(full):
         return False
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
+    opts = ""
+    if options:
+        opts = " OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
+    spark.sql(f"CREATE TABLE {full} USING parquet{opts} LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     return True
