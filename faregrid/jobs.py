@@ -320,3 +320,42 @@ def ingestion_route_parity(spark: SparkSession, folder: str) -> DataFrame:
     batch = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/batch", pattern=TRIP_FILES)
     ingest.ingest_incremental(spark, folder, f"{root}/stream", pattern=TRIP_FILES)
     return quality.route_parity(spark.read.parquet(batch.path), ingest.read_stream_bronze(spark, f"{root}/stream"))
+
+
+# --------------------------------------------------------------------------- analytics
+
+
+def zone_pair_flows(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.zone_pair_flows(silver_rows(spark, folder))
+
+
+def vendor_monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.vendor_monthly_summary(silver_rows(spark, folder))
+
+
+def fee_breakdown_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.fee_breakdown_monthly(silver_rows(spark, folder))
+
+
+def tip_rate_by_borough_hour(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.tip_rate_by_borough_hour(silver_rows(spark, folder))
+
+
+def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.refund_summary(bronze_rows(spark, folder))
+
+
+def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import analytics
+
+    return analytics.implausible_speed_trips(silver_rows(spark, folder))

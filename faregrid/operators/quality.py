@@ -394,3 +394,115 @@ def route_parity(batch: DataFrame, stream: DataFrame, cols: list[str] | None = N
         F.expr("CAST(coalesce(sum(greatest(b - s, 0)), 0) AS BIGINT) AS only_in_batch"),
         F.expr("CAST(coalesce(sum(greatest(s - b, 0)), 0) AS BIGINT) AS only_in_stream"),
     ).selectExpr("*", "only_in_batch = 0 AND only_in_stream = 0 AS equal")
+
+
+# --------------------------------------------------------------------------- DuckDB statements
+
+from faregrid.functions import duck  # noqa: E402
+
+_BRONZE = duck.CONFORMED_TRIPS
+
+NULL_PROFILE_SQL = duck.over_conformed(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_count, count(*) AS total_rows "
+        "FROM bronze"
+        for c in schemas.BUSINESS_COLUMNS
+    )
+)
+
+NUMERIC_SUMMARY_SQL = duck.over_conformed(
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, min(CAST({c} AS DOUBLE)) AS min_value, max(CAST({c} AS DOUBLE)) AS max_value, "
+        f"avg(CAST({c} AS DOUBLE)) AS mean_value, count({c}) AS non_null_count FROM bronze"
+        for c in NUMERIC_COLUMNS
+    )
+)
+
+ROWS_PER_MONTH_SQL = duck.over_conformed(
+    "SELECT CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS total_rows "
+    "FROM bronze GROUP BY 1 ORDER BY 1 NULLS FIRST"
+)
+
+
+def _nulls_sql(columns: dict[str, str], lead: str = "") -> str:
+    counts = ", ".join(f"count(*) FILTER (WHERE {src} IS NULL) AS {name}" for name, src in columns.items())
+    keys = f"{lead}CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month"
+    n = 2 if lead else 1
+    group = ", ".join(str(i) for i in range(1, n + 1))
+    return f"SELECT {keys}, count(*) AS total_rows, {counts} FROM bronze GROUP BY {group} ORDER BY {group}"
+
+
+ATTRIBUTE_NULLS_BY_MONTH_SQL = duck.over_conformed(_nulls_sql(ATTRIBUTE_NULLS))
+KEY_NULLS_BY_MONTH_SQL = duck.over_conformed(_nulls_sql(KEY_NULLS))
+SILVER_DRIFT_DIAGNOSTIC_SQL = duck.over_conformed(
+    _nulls_sql({**ATTRIBUTE_NULLS, **KEY_NULLS}, lead="delivery, "), tagged=True
+)
+
+CLEANING_FUNNEL_SQL = duck.over_conformed(
+    f"""SELECT count(*) AS before_null_drop,
+  count(*) FILTER (WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL) AS after_null_drop,
+  count(*) - count(*) FILTER (WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL) AS null_rows_removed,
+  count(*) FILTER (WHERE {duck.SILVER_KEEP}) AS after_validation
+FROM bronze"""
+)
+
+_STRICT_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in rules.STRICT_REQUIRED)
+_STRICT_RULES = (
+    "fare_amount > 0 AND total_amount > 0 AND trip_distance > 0 AND passenger_count >= 1 AND passenger_count <= 6 "
+    "AND tpep_pickup_datetime < tpep_dropoff_datetime"
+)
+
+STRICT_FUNNEL_SQL = duck.over_conformed(
+    f"""SELECT bronze_total, after_nulls, after_rules, bronze_total - after_nulls AS null_removed,
+  after_nulls - after_rules AS rule_removed
+FROM (SELECT count(*) AS bronze_total, count(*) FILTER (WHERE {_STRICT_PRESENT}) AS after_nulls,
+  count(*) FILTER (WHERE {_STRICT_PRESENT} AND {_STRICT_RULES}) AS after_rules FROM bronze)"""
+)
+
+OUT_OF_PERIOD_TRIPS_SQL = duck.over_conformed(
+    """SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS trips,
+  count(*) FILTER (WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL) AS located_trips
+FROM bronze WHERE tpep_pickup_datetime < TIMESTAMP '2023-01-01 00:00:00'
+  OR tpep_pickup_datetime >= TIMESTAMP '2023-07-01 00:00:00'
+GROUP BY 1, 2 ORDER BY 1, 2"""
+)
+
+DELIVERY_MONTH_MATRIX_SQL = duck.over_conformed(
+    """SELECT delivery, pickup_year, pickup_month, trips, trips / sum(trips) OVER (PARTITION BY delivery) AS share
+FROM (SELECT delivery, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+  CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, count(*) AS trips FROM bronze GROUP BY 1, 2, 3)""",
+    tagged=True,
+)
+
+UNMATCHED_LOCATION_IDS_SQL = duck.over_conformed(
+    """SELECT role, location_id, count(*) AS trips FROM (
+  SELECT 'pickup' AS role, pulocationid AS location_id FROM bronze
+  UNION ALL SELECT 'dropoff' AS role, dolocationid AS location_id FROM bronze) r
+WHERE location_id IS NOT NULL AND location_id NOT IN (SELECT LocationID FROM taxi_zones)
+GROUP BY 1, 2"""
+)
+
+CONFORMED_TRIPS_SQL = _BRONZE
+TRIPS_WITH_LOCATION_SQL = f"SELECT * FROM ({_BRONZE}) WHERE pulocationid IS NOT NULL AND dolocationid IS NOT NULL"
+VALID_TRIPS_SQL = duck.VALID_TRIPS
+
+_REASON = (
+    "CASE WHEN pulocationid IS NULL OR dolocationid IS NULL THEN 'null_location' "
+    "WHEN NOT coalesce(fare_amount > 0, false) THEN 'fare' "
+    "WHEN NOT coalesce(total_amount > 0, false) THEN 'total' "
+    "WHEN NOT coalesce(trip_distance > 0, false) THEN 'distance' "
+    "WHEN passenger_count IS NOT NULL AND NOT (passenger_count >= 1 AND passenger_count <= 6) THEN 'passengers' "
+    "WHEN NOT coalesce(tpep_pickup_datetime < tpep_dropoff_datetime, false) THEN 'time_order' "
+    "WHEN NOT coalesce(tpep_pickup_datetime >= TIMESTAMP '2023-01-01 00:00:00' "
+    "AND tpep_pickup_datetime < TIMESTAMP '2023-07-01 00:00:00', false) THEN 'period' END"
+)
+REJECTED_TRIPS_SQL = f"SELECT * FROM (SELECT *, {_REASON} AS reject_reason FROM ({_BRONZE})) WHERE reject_reason IS NOT NULL"
+
+ZONE_DIMENSION_SQL = (
+    "SELECT CAST(LocationID AS INTEGER) AS location_id, Borough AS borough, Zone AS zone, service_zone FROM taxi_zones"
+)
+
+PARTITION_LISTING_SQL = duck.over_silver(
+    "SELECT DISTINCT pickup_year, pickup_month FROM silver ORDER BY 1, 2"
+)
