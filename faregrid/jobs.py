@@ -359,3 +359,62 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
     from faregrid.operators import analytics
 
     return analytics.implausible_speed_trips(silver_rows(spark, folder))
+
+
+# --------------------------------------------------------------------------- layout
+
+
+def _small_target(spark: SparkSession, path: str, files_per_partition: int = 8) -> int:
+    """A file-size target giving several files per partition on a small table."""
+    from faregrid.operators import layout
+
+    sizes = layout.partition_bytes(spark, path, schemas.SILVER_PARTITIONS)
+    biggest = max((s for _, s in sizes), default=1)
+    return max(16 * 1024, biggest // files_per_partition)
+
+
+def table_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files and bytes of freshly built Silver."""
+    from faregrid.operators import layout
+
+    build = _built_silver(spark, folder, "table_detail")
+    return layout.table_detail(spark, build.path)
+
+
+def compact_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver compacted to the default 128 MiB target, read back."""
+    from faregrid.plans import layout as layout_plan
+
+    build = _built_silver(spark, folder, "compact_table")
+    path = layout_plan.compact_table(spark, build.path, table_name="silver")
+    return silver_plan.read_silver(spark, path)
+
+
+def zorder_cluster(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver clustered on pickup time and borough, read back."""
+    from faregrid.plans import layout as layout_plan
+
+    build = _built_silver(spark, folder, "zorder_cluster")
+    path = layout_plan.zorder_cluster(spark, build.path, target_bytes=_small_target(spark, build.path),
+                                      table_name="silver")
+    return silver_plan.read_silver(spark, path)
+
+
+def silver_layout_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark query timed before and after compacting and clustering Silver."""
+    from faregrid.plans import layout as layout_plan
+
+    build = _built_silver(spark, folder, "silver_layout_rewrite")
+    study = layout_plan.silver_layout_rewrite(spark, build.path)
+    return study.report.select("phase", "data_files", "total_bytes", "query_ms", "result_matches")
+
+
+def clustering_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
+    """Files a one-week, one-borough filter reads before and after clustering Silver."""
+    from faregrid.plans import layout as layout_plan
+
+    build = _built_silver(spark, folder, "clustering_effectiveness")
+    target = _small_target(spark, build.path)
+    before = layout_plan.compact_table(spark, build.path, target_bytes=target)
+    after = layout_plan.zorder_cluster(spark, build.path, target_bytes=target)
+    return layout_plan.clustering_effectiveness(spark, before, after)
