@@ -418,3 +418,42 @@ def clustering_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     before = layout_plan.compact_table(spark, build.path, target_bytes=target)
     after = layout_plan.zorder_cluster(spark, build.path, target_bytes=target)
     return layout_plan.clustering_effectiveness(spark, before, after)
+
+
+# --------------------------------------------------------------------------- deliveries and sketches
+
+
+def cross_delivery_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import deliveries as delivery_ops
+
+    return delivery_ops.cross_delivery_duplicates(deliveries.conformed(spark, folder, tag=True))
+
+
+def silver_exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import deliveries as delivery_ops
+
+    return delivery_ops.silver_exact_dedup(silver_rows(spark, folder))
+
+
+def approx_fare_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import sketches
+
+    return sketches.approx_fare_quantiles(silver_rows(spark, folder))
+
+
+def approx_distinct_routes(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import sketches
+
+    return sketches.approx_distinct_routes(silver_rows(spark, folder))
+
+
+def frequent_pickup_zones(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import sketches
+
+    return sketches.frequent_pickup_zones(bronze_rows(spark, folder))
+
+
+def fare_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    from faregrid.operators import sketches
+
+    return sketches.fare_anomalies(silver_rows(spark, folder))
