@@ -457,3 +457,37 @@ def fare_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     from faregrid.operators import sketches
 
     return sketches.fare_anomalies(silver_rows(spark, folder))
+
+
+# --------------------------------------------------------------------------- graph and models
+
+
+def zone_flow_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of zones over pickup-to-dropoff trips in Silver."""
+    from faregrid.operators import graph
+
+    return graph.zone_flow_rank(silver_rows(spark, folder))
+
+
+def zone_demand_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickup zones grouped by the shape of their weekly demand."""
+    from faregrid.operators import models
+
+    zones, _ = zone_lookup(spark, folder)
+    return models.zone_demand_clusters(silver_rows(spark, folder), zones)
+
+
+def fare_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of a stored fare model against the rate-code median baseline."""
+    from faregrid.operators import models
+
+    root = storage.run_root(spark, "fare_model")
+    return models.fare_model(silver_rows(spark, folder), models.save_path(spark, root, "fare_gbt"))
+
+
+def tip_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out log loss of a stored tip model against the base rate."""
+    from faregrid.operators import models
+
+    root = storage.run_root(spark, "tip_model")
+    return models.tip_model(silver_rows(spark, folder), models.save_path(spark, root, "tip_logistic"))
