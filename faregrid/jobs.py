@@ -491,3 +491,70 @@ def tip_model(spark: SparkSession, folder: str) -> DataFrame:
 
     root = storage.run_root(spark, "tip_model")
     return models.tip_model(silver_rows(spark, folder), models.save_path(spark, root, "tip_logistic"))
+
+
+# --------------------------------------------------------------------------- refreshes
+
+EARLY_FILES = "yellow_trips{,_early,_nofee}.parquet"
+LATE_FILES = "yellow_trips_late.parquet"
+
+
+def end_to_end_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files to Bronze, Silver and Gold in one run; rows written per table."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "end_to_end_refresh")
+    return refresh.end_to_end_refresh(spark, folder, deliveries.zones_path(folder), root, TRIP_FILES)
+
+
+def late_delivery_partition_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver from the first three deliveries, then the late one folded in partition by partition."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "late_delivery_partition_refresh")
+    zones = deliveries.zones_path(folder)
+    first = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_first", EARLY_FILES)
+    silver_plan.build_silver(spark, spark.read.parquet(first.path), zones, f"{root}/silver", "silver_refreshed",
+                             quarantine=False)
+    late = bronze_plan.read_landing(spark, folder, LATE_FILES)
+    refresh.late_delivery_partition_refresh(spark, "silver_refreshed", f"{root}/silver", late, zones,
+                                            "yellow_trips_late")
+    refresh.late_delivery_partition_refresh(spark, "silver_refreshed", f"{root}/silver", late, zones,
+                                            "yellow_trips_late")
+    table = spark.table(storage.qualified("silver_refreshed"))
+    return table.select(*silver.silver_columns(table))
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily revenue from the first three deliveries, then only the days the late one touches recomputed."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "incremental_gold_refresh")
+    zones, small = zone_lookup(spark, folder)
+    early = deliveries.conformed(spark, folder, deliveries.DELIVERIES[:3])
+    late = deliveries.conformed(spark, folder, deliveries.DELIVERIES[3:])
+    early_silver = silver.build_silver(early, zones, broadcastable=small)
+    late_silver = silver.build_silver(late, zones, broadcastable=small)
+    first = gold_plan.write_mart(spark, gold.daily_revenue(early_silver), f"{root}/gold", "daily_revenue", False)
+    all_silver = early_silver.unionByName(late_silver)
+    path = first
+    for _ in range(2):
+        stored = spark.read.parquet(path)
+        path = gold_plan.write_mart(
+            spark, refresh.incremental_daily_revenue(stored, all_silver, late_silver), f"{root}/gold", "daily_revenue",
+            False,
+        )
+    return gold_plan.read_mart(spark, path, gold_plan.mart_order("daily_revenue"))
+
+
+def schema_evolving_append(spark: SparkSession, folder: str) -> DataFrame:
+    """The deliveries appended one by one into a widening table; a retried append is not stored twice."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "schema_evolving_append")
+    for seq, name in enumerate(deliveries.DELIVERIES):
+        refresh.append_delivery(spark, f"{root}/trips", name, deliveries.read_delivery(spark, folder, name), seq)
+    # Retrying the last append finds it committed and writes nothing.
+    last = deliveries.DELIVERIES[-1]
+    refresh.append_delivery(spark, f"{root}/trips", last, deliveries.read_delivery(spark, folder, last), 99)
+    return refresh.read_appended(spark, f"{root}/trips")
