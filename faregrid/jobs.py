@@ -558,3 +558,98 @@ def schema_evolving_append(spark: SparkSession, folder: str) -> DataFrame:
     last = deliveries.DELIVERIES[-1]
     refresh.append_delivery(spark, f"{root}/trips", last, deliveries.read_delivery(spark, folder, last), 99)
     return refresh.read_appended(spark, f"{root}/trips")
+
+
+# --------------------------------------------------------------------------- streams
+
+
+def _ingested_epoch(spark: SparkSession, folder: str, root: str, max_files: int = 64) -> str:
+    from faregrid.streaming import ingest
+
+    return ingest.ingest_incremental(spark, folder, f"{root}/bronze", pattern=TRIP_FILES,
+                                     max_files_per_batch=max_files).epoch
+
+
+def _silver_stream_output(spark: SparkSession, folder: str, root: str) -> str:
+    from faregrid.streaming import marts
+
+    epoch = _ingested_epoch(spark, folder, root)
+    silver_path = f"{root}/silver"
+    for _ in range(2):
+        marts.stream_silver(spark, epoch, deliveries.zones_path(folder), silver_path, f"{root}/_checkpoints/silver")
+    return silver_path
+
+
+def _silver_as_stream(spark: SparkSession, silver_path: str) -> DataFrame:
+    return (
+        spark.readStream.format("parquet")
+        .schema(schemas.struct_of(schemas.SILVER))
+        .load(silver_path)
+    )
+
+
+def stream_silver_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Bronze streamed into partitioned Silver; a second run adds nothing."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_silver_incremental")
+    return marts.read_stream_silver(spark, _silver_stream_output(spark, folder, root))
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily revenue mart kept current from the Silver stream."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_daily_revenue")
+    silver_path = _silver_stream_output(spark, folder, root)
+    for _ in range(2):
+        marts.stream_daily_revenue(_silver_as_stream(spark, silver_path), f"{root}/daily_revenue",
+                                   f"{root}/_checkpoints/daily_revenue")
+    return storage.read_current(spark, f"{root}/daily_revenue").orderBy(*gold_plan.mart_order("daily_revenue"))
+
+
+def stream_hourly_pickups(spark: SparkSession, folder: str) -> DataFrame:
+    """Pickups and revenue per event-time hour and borough from the Silver stream."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_hourly_pickups")
+    silver_path = _silver_stream_output(spark, folder, root)
+    for _ in range(2):
+        marts.stream_hourly_pickups(_silver_as_stream(spark, silver_path), f"{root}/hourly",
+                                    f"{root}/_checkpoints/hourly")
+    return storage.read_current(spark, f"{root}/hourly")
+
+
+def stream_delivery_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per ingested landing file: rows, rejected rows, NULL location ids, rescued rows, pickup range."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_delivery_quality")
+    epoch = _ingested_epoch(spark, folder, root)
+    for _ in range(2):
+        marts.stream_delivery_quality(marts.bronze_stream(spark, epoch), f"{root}/quality",
+                                      f"{root}/_checkpoints/quality")
+    return storage.read_current(spark, f"{root}/quality")
+
+
+def stream_dedup_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """The Bronze stream with exact re-sends dropped, first arrival kept."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_dedup_trips")
+    epoch = _ingested_epoch(spark, folder, root, max_files=1)
+    for _ in range(2):
+        marts.stream_dedup(marts.bronze_stream(spark, epoch, max_files=1), f"{root}/trips",
+                           f"{root}/_checkpoints/dedup")
+    return spark.read.parquet(f"{root}/trips")
+
+
+def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Trips arriving behind the event-time watermark, one landing file per micro-batch."""
+    from faregrid.streaming import marts
+
+    root = storage.run_root(spark, "stream_late_arrivals")
+    epoch = _ingested_epoch(spark, folder, root, max_files=1)
+    marts.stream_late_arrivals(marts.bronze_stream(spark, epoch, max_files=1), f"{root}/late",
+                               f"{root}/_checkpoints/late")
+    return marts.read_late_arrivals(spark, f"{root}/late")
