@@ -82,8 +82,9 @@ def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float
     nodes = edges.select(F.col("u").alias("id")).union(edges.select(F.col("v").alias("id"))).distinct()
     nodes = nodes.checkpoint(eager=True)
     n = nodes.count()
-    out_w = edges.groupBy("u").agg(F.sum("w").alias("W"))
-    links = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("W")).alias("share")).checkpoint(eager=True)
+    out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
+    links = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("share"))
+    links = links.checkpoint(eager=True)
     has_out = out_w.select(F.col("u").alias("id"), F.lit(True).alias("has_out"))
     rank = nodes.select("id", F.lit(1.0 / n).alias("rank"))
     for i in range(max_iter):
@@ -104,6 +105,8 @@ def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float
         delta = nxt.join(rank.withColumnRenamed("rank", "old"), "id").agg(
             F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta")
         ).collect()[0].delta
+        if rank.is_cached:
+            rank.unpersist()
         rank = nxt
         if delta < tol:
             break
