@@ -653,3 +653,15 @@ def stream_late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     marts.stream_late_arrivals(marts.bronze_stream(spark, epoch, max_files=1), f"{root}/late",
                                f"{root}/_checkpoints/late")
     return marts.read_late_arrivals(spark, f"{root}/late")
+
+
+def bronze_quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected rows per delivery, month and first failing rule, with their share of the month."""
+    return quality.quarantine_summary(deliveries.conformed(spark, folder, tag=True))
+
+
+def zone_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each pickup zone's share of its borough's monthly revenue."""
+    from faregrid.operators import analytics
+
+    return analytics.zone_revenue_share(silver_rows(spark, folder))

@@ -153,3 +153,39 @@ FROM (SELECT *, CASE WHEN trip_duration_min = 0 THEN NULL ELSE trip_distance / (
   AS speed_mph FROM silver)
 WHERE speed_mph > 100 OR trip_duration_min = 0 OR trip_duration_min > 1440"""
 )
+
+
+def zone_revenue_share(silver: DataFrame) -> DataFrame:
+    """Each pickup zone's revenue per month and its share of its borough's monthly revenue.
+
+    Revenue is the exact sum rounded half up; the share divides the exact
+    sums.  The window runs over the per-zone monthly totals (one partition
+    per borough-month, at most a few hundred zones), never over trips.
+    """
+    from pyspark.sql import Window
+
+    per_zone = aggregate(
+        silver,
+        ["pickup_borough", "pickup_month", "pulocationid", "pickup_zone"],
+        {"rev": "total_amount"},
+        [
+            "pickup_borough", "pickup_month", "pulocationid", "pickup_zone", "trips",
+            f"{measures.total_sql('rev')} AS total_revenue",
+            f"{measures.total_sql('rev', None)} AS __exact",
+        ],
+        trips="trips",
+    )
+    per_month = Window.partitionBy("pickup_borough", "pickup_month")
+    return per_zone.select(
+        "pickup_borough", "pickup_month", "pulocationid", "pickup_zone", "trips", "total_revenue",
+        (F.col("__exact") / F.sum("__exact").over(per_month)).alias("revenue_share"),
+    )
+
+
+ZONE_REVENUE_SHARE_SQL = duck.over_silver(
+    f"""SELECT pickup_borough, pickup_month, pulocationid, pickup_zone, trips, total_revenue,
+  exact / sum(exact) OVER (PARTITION BY pickup_borough, pickup_month) AS revenue_share
+FROM (SELECT pickup_borough, pickup_month, pulocationid, any_value(pickup_zone) AS pickup_zone, count(*) AS trips,
+  {duck.total('total_amount')} AS total_revenue, {duck.total('total_amount', None)} AS exact
+  FROM silver GROUP BY 1, 2, 3)"""
+)

@@ -506,3 +506,38 @@ ZONE_DIMENSION_SQL = (
 PARTITION_LISTING_SQL = duck.over_silver(
     "SELECT DISTINCT pickup_year, pickup_month FROM silver ORDER BY 1, 2"
 )
+
+
+def quarantine_summary(tagged: DataFrame, silver_rules: rules.SilverRules | None = None) -> DataFrame:
+    """Rejected rows per delivery, pickup year and month, and first failing rule, with their share.
+
+    One labelled aggregate over the tagged deliveries; ``share`` is the
+    fraction of that delivery-month's rows rejected for that reason.
+    """
+    silver_rules = rules.SilverRules() if silver_rules is None else silver_rules
+    from pyspark.sql import Window
+
+    labelled = tagged.selectExpr(
+        "delivery", f"year({PICKUP}) AS pickup_year", f"month({PICKUP}) AS pickup_month",
+        f"{silver_rules.first_failure_sql()} AS reject_reason",
+    )
+    counts = labelled.groupBy("delivery", "pickup_year", "pickup_month", "reject_reason").agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+    # The window runs over the small per-month counts, one partition per delivery-month.
+    per_month = Window.partitionBy("delivery", "pickup_year", "pickup_month")
+    return counts.select(
+        "delivery", "pickup_year", "pickup_month", "reject_reason", "rows",
+        (F.col("rows") / F.sum("rows").over(per_month)).alias("share"),
+    ).filter(F.col("reject_reason").isNotNull())
+
+
+QUARANTINE_SUMMARY_SQL = duck.over_conformed(
+    f"""SELECT delivery, pickup_year, pickup_month, reject_reason, rows, share FROM (
+  SELECT delivery, pickup_year, pickup_month, reject_reason, count(*) AS rows,
+    count(*) / sum(count(*)) OVER (PARTITION BY delivery, pickup_year, pickup_month) AS share
+  FROM (SELECT delivery, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+    CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, {_REASON} AS reject_reason FROM bronze)
+  GROUP BY 1, 2, 3, 4) WHERE reject_reason IS NOT NULL""",
+    tagged=True,
+)

@@ -45,10 +45,13 @@ CASES = {
     "frequent_pickup_zones": sketches.FREQUENT_PICKUP_ZONES_SQL,
     "fare_anomalies": sketches.FARE_ANOMALIES_SQL,
     "partition_listing": quality.PARTITION_LISTING_SQL,
+    "bronze_quarantine_summary": quality.QUARANTINE_SUMMARY_SQL,
+    "zone_revenue_share": analytics.ZONE_REVENUE_SHARE_SQL,
 }
 
 # Exact results compare to 12 digits; means of unrounded doubles to 9.
-LOOSE = {"numeric_summary", "tip_rate_by_borough_hour", "delivery_month_matrix"}
+LOOSE = {"numeric_summary", "tip_rate_by_borough_hour", "delivery_month_matrix", "bronze_quarantine_summary",
+         "zone_revenue_share"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
