@@ -259,13 +259,13 @@ def payment_split(spark: SparkSession, folder: str) -> DataFrame:
 def gold_build(spark: SparkSession, folder: str) -> DataFrame:
     """Build, write and publish the four marts; one row per mart with its row count."""
     root = storage.run_root(spark, "gold_build")
-    return gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold").counts
+    return gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold", share_input=True).counts
 
 
 def gold_sanity_reports(spark: SparkSession, folder: str) -> DataFrame:
     """The four reports over freshly built marts, as one long table of JSON rows."""
     root = storage.run_root(spark, "gold_sanity_reports")
-    build = gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold", publish=False)
+    build = gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold", publish=False, share_input=True)
     frames = []
     for name, report in gold_plan.reports(spark, build.paths).items():
         frames.append(

@@ -32,8 +32,15 @@ BATCH_PREFIX = "batch-"
 class BronzeBuild:
     path: str
     table: str
-    rows: int
-    rows_per_month: DataFrame
+    stored: DataFrame
+
+    @property
+    def rows(self) -> int:
+        """Rows written (runs a count)."""
+        return self.stored.count()
+
+    def rows_per_month(self) -> DataFrame:
+        return rows_per_month(self.stored)
 
 
 def read_landing(
@@ -78,8 +85,7 @@ def ingest_full_refresh(
     bronze = read_landing(spark, landing, pattern, lineage="batch")
     path = storage.write_snapshot(bronze, bronze_root)
     full = storage.publish(spark, table_name, path)
-    stored = spark.read.parquet(path)
-    return BronzeBuild(path=path, table=full, rows=stored.count(), rows_per_month=rows_per_month(stored))
+    return BronzeBuild(path=path, table=full, stored=spark.read.parquet(path))
 
 
 # --------------------------------------------------------------------------- reading
