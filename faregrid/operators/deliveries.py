@@ -12,17 +12,15 @@ from faregrid.functions import duck
 def cross_delivery_duplicates(tagged: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Distinct trips present in both of each pair of deliveries.
 
-    Copies are first collapsed to one row per (trip, delivery) with map-side
-    combining, so a trip repeated many times costs one row per delivery; each
-    trip then carries the short sorted list of deliveries holding it, and only
-    pairs of those deliveries are emitted.
+    One grouping on the business columns collects the set of deliveries
+    holding each trip; the set is combined map-side, so a trip repeated many
+    times costs one short set per task, never its copies.  Only pairs of the
+    deliveries in a trip's set are emitted.
     """
     cols = schemas.BUSINESS_COLUMNS if cols is None else cols
     per_trip = (
-        tagged.select("delivery", *cols)
-        .distinct()
-        .groupBy(*cols)
-        .agg(F.array_sort(F.collect_list("delivery")).alias("ds"))
+        tagged.groupBy(*cols)
+        .agg(F.array_sort(F.collect_set("delivery")).alias("ds"))
         .filter(F.size("ds") > 1)
     )
     pairs = per_trip.selectExpr(

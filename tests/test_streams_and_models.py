@@ -79,3 +79,21 @@ def test_models_beat_baselines(spark, sf001, workdir):
     assert tip.log_loss < tip.baseline_log_loss
     clusters = jobs.zone_demand_clusters(spark, sf001).collect()
     assert len({r.pulocationid for r in clusters}) == len(clusters) and clusters
+
+
+def test_stream_hourly_pickups_equal_batch(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    got = jobs.stream_hourly_pickups(spark, sf0001).collect()
+    s = jobs.silver_rows(spark, sf0001)
+    from faregrid.functions import measures
+
+    exp = (
+        s.select(F.window("tpep_pickup_datetime", "1 hour").alias("w"), "pickup_borough", "total_amount")
+        .groupBy("w", "pickup_borough")
+        .agg(F.count(F.lit(1)).alias("trips"), *measures.parts("total_amount", "rev"))
+        .selectExpr("CAST(w.start AS TIMESTAMP_NTZ) AS window_start", "CAST(w.end AS TIMESTAMP_NTZ) AS window_end",
+                    "pickup_borough", "trips", f"{measures.total_sql('rev')} AS total_revenue")
+        .collect()
+    )
+    assert multiset(got, 12) == multiset(exp, 12)
