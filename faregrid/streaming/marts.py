@@ -73,7 +73,7 @@ def stream_silver(
 ) -> None:
     """Append newly ingested Bronze rows to partitioned Silver, drain, then stop."""
     zones, small = zone_src.dimension(zone_src.read_zones(spark, zones_path))
-    rows = silver_from_bronze_stream(bronze_stream(spark, epoch), zones, small)
+    rows = silver_from_bronze_stream(bronze_stream(spark, epoch), zones, small).select(*schemas.SILVER_COLUMNS)
     query = (
         rows.writeStream.format("parquet")
         .partitionBy(*schemas.SILVER_PARTITIONS)
