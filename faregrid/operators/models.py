@@ -99,7 +99,7 @@ def tip_features(silver: DataFrame) -> DataFrame:
 
     return silver.filter("payment_type = 1").selectExpr(
         "pickup_month",
-        "CAST(tip_amount > 0 AS DOUBLE) AS label",
+        "CAST(coalesce(tip_amount > 0, false) AS DOUBLE) AS label",
         "coalesce(pickup_borough, '(none)') AS borough",
         f"CAST(hour({PICKUP}) AS DOUBLE) AS pickup_hour",
         f"CAST(dayofweek({PICKUP}) AS DOUBLE) AS pickup_dow",
