@@ -296,8 +296,7 @@ def read_late_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
         "_source_file",
         "watermark",
         F.expr(
-            f"(unix_seconds(to_utc_timestamp(CAST(watermark AS TIMESTAMP), 'UTC'))"
-            f" - unix_seconds(to_utc_timestamp(CAST({PICKUP} AS TIMESTAMP), 'UTC'))) / 60D"
+            f"({timeparts.wall_seconds_sql('watermark')} - {timeparts.wall_seconds_sql(PICKUP)}) / 60D"
         ).alias("minutes_behind"),
     )
 

@@ -102,8 +102,18 @@ def test_late_partition_refresh_equals_full_build(spark, sf001, workdir):
         list(got_biz.elements())
     )
     untouched = {(y, m) for y, m in [(2023, mm) for mm in range(1, 7)]} - set(done.touched)
-    for y, m in untouched:
-        assert any(f"pickup_year={y}/pickup_month={m}/" in p for p in before_files)
+    files_now = {
+        r.f for r in table.selectExpr("_metadata.file_path AS f", "pickup_year", "pickup_month")
+        .filter(" OR ".join(f"(pickup_year = {y} AND pickup_month = {m})" for y, m in untouched) or "false")
+        .select("f").distinct().collect()
+    }
+    assert files_now <= before_files
+    touched_files = {
+        r.f for r in table.selectExpr("_metadata.file_path AS f", "pickup_year", "pickup_month")
+        .filter(" OR ".join(f"(pickup_year = {y} AND pickup_month = {m})" for y, m in done.touched))
+        .select("f").distinct().collect()
+    }
+    assert touched_files and not (touched_files & before_files)
 
 
 def test_incremental_daily_revenue_equals_full(spark, sf001):
@@ -128,3 +138,31 @@ def test_widening_append(spark, sf0001):
     assert df.filter("delivery = 'yellow_trips_nofee' AND airport_fee IS NOT NULL").count() == 0
     assert df.filter("delivery != 'yellow_trips_nofee' AND cbd_congestion_fee IS NOT NULL").count() == 0
     assert os.path.sep
+
+
+def test_late_refresh_leaves_other_months_alone(spark, workdir):
+    from landing_files import write_early, write_main
+
+    land = os.path.join(workdir, "landing")
+    os.makedirs(land)
+    write_main(os.path.join(land, "feb.parquet"), n=4)
+    write_early(os.path.join(land, "jan.parquet"), n=4)
+    zones_path = os.path.join(workdir, "zones.parquet")
+    spark.createDataFrame([(i, "North", f"Zone {i}", "Yellow") for i in range(1, 40)],
+                          "LocationID int, Borough string, Zone string, service_zone string").write.parquet(zones_path)
+    first = bronze_plan.ingest_full_refresh(spark, land, f"{workdir}/b", "bronze_r2")
+    build = silver_plan.build_silver(spark, spark.read.parquet(first.path), zones_path, f"{workdir}/s", "silver_r2",
+                                     quarantine=False)
+    table = storage.qualified("silver_r2")
+    jan_before = {r.f for r in spark.table(table).filter("pickup_month = 1").selectExpr("_metadata.file_path AS f")
+                  .distinct().collect()}
+    late_dir = os.path.join(workdir, "late")
+    os.makedirs(late_dir)
+    write_main(os.path.join(late_dir, "feb_late.parquet"), n=2, start=50)
+    late = bronze_plan.read_landing(spark, late_dir)
+    done = refresh.late_delivery_partition_refresh(spark, "silver_r2", f"{workdir}/s", late, zones_path, "feb_late")
+    assert done.touched == [(2023, 2)]
+    jan_after = {r.f for r in spark.table(table).filter("pickup_month = 1").selectExpr("_metadata.file_path AS f")
+                 .distinct().collect()}
+    assert jan_after == jan_before
+    assert spark.table(table).count() == spark.read.parquet(build.path).count() + 2

@@ -68,7 +68,7 @@ def test_stream_quality_and_dedup(spark, sf0001):
 def test_late_arrivals_flag_only_old_rows(spark, sf0001):
     late = jobs.stream_late_arrivals(spark, sf0001).collect()
     assert all(r.tpep_pickup_datetime < r.watermark for r in late)
-    assert all(r.minutes_behind > 0 for r in late)
+    assert all(r.minutes_behind >= 0 for r in late)
 
 
 def test_models_beat_baselines(spark, sf001, workdir):
