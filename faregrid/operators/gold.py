@@ -32,10 +32,17 @@ def aggregate(
     expressions over the keys, ``trips`` and :mod:`measures` helpers.
     """
     key_names = [k.rsplit(" AS ", 1)[-1].strip("`") for k in keys]
-    projected = df.selectExpr(*keys, *[f"{c} AS __in_{p}" for p, c in measured.items()])
+    rows = []
+    for p, c in measured.items():
+        rows.extend(measures.row_sql(c, p))
+    projected = df.selectExpr(*keys, *rows)
+    limbs = []
+    for p in measured:
+        limbs.extend(measures.limb_sql(p))
+    projected = projected.selectExpr(*[f"`{k}`" for k in key_names], *limbs)
     aggs = [f"count(1) AS {trips}"] if trips else []
     for prefix in measured:
-        aggs.extend(measures.parts_sql(f"__in_{prefix}", prefix))
+        aggs.extend(measures.agg_sql(prefix))
     out = projected.groupBy(*key_names).agg(*[F.expr(a) for a in aggs])
     out = out.selectExpr(*outputs)
     return out.orderBy(*sort_columns(order)) if order else out
