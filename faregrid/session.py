@@ -35,7 +35,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "fareg
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.driver.memory", "16g")
     return builder.getOrCreate()
 
 
