@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faregrid import schemas
-from faregrid.functions import rules
+from faregrid.functions import duck, rules
 from faregrid.functions.rules import PICKUP
 
 
@@ -398,8 +398,6 @@ def route_parity(batch: DataFrame, stream: DataFrame, cols: list[str] | None = N
 
 # --------------------------------------------------------------------------- DuckDB statements
 
-from faregrid.functions import duck  # noqa: E402
-
 _BRONZE = duck.CONFORMED_TRIPS
 
 NULL_PROFILE_SQL = duck.over_conformed(
