@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from faregrid.llm.common import documents, with_order_id
 
@@ -51,11 +52,11 @@ def as_text(fingerprint: Column) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x), 8, "0")), "")
 
 
-def with_next(docs: DataFrame) -> DataFrame:
-    """doc_id and text, with ``follower``: the text of the next document by descending id, after the last that of the first.
+def in_order(docs: DataFrame) -> tuple[DataFrame, WindowSpec]:
+    """Documents in ranges, and the order in which each is followed by the next one by descending id, the last by the first.
 
     Ranges of ids are ordered on their own; the first document of each is also
-    sent to the range above, where it follows the last.
+    sent to the range above as a guest, where it follows the last.
     """
     docs = with_order_id(docs).withColumn("text", F.coalesce("text", F.lit(""))).withColumn("range", F.floor(F.col("id") / RANGE))
     down = Window.orderBy(F.desc("range"))
@@ -75,7 +76,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     Null counts as an empty text, whose fingerprint is empty.  Rows without doc_id
     come first in that order, rows that repeat one in a fixed order.
     """
-    both, order = with_next(docs)
+    both, order = in_order(docs)
     third = F.floor(F.length("text") / 3).cast("int")
     found = both.withColumn("follower", F.lead("text").over(order))
     found = found.withColumn("own", anchors(F.col("text"))).withColumn("following", F.lead("own").over(order)).where("not guest")

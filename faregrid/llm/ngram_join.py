@@ -91,7 +91,7 @@ def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [gram_set(x, n) for x in utf8(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())], ["doc_id", "n_shingles", "key"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())], ["doc_id", "row", "n_shingles", "key"])
 
     return run
 
@@ -183,17 +183,17 @@ def candidate_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles and component_id.
+    """Per row of ``docs`` (doc_id, text): doc_id, row, n_shingles and component_id.
 
     ``n_shingles`` is the number of distinct n-grams; a text of fewer than n
     words has its whole sequence as one, an empty or null text has none and
     links with nothing.  ``component_id`` is the smallest doc_id that links
     reach, the row's own included.  Repeated rows get the same result each; rows
-    without doc_id take part only through others with the same set.  Other
-    columns are ignored.
+    without doc_id take part only through others with the same set.  ``row`` is the
+    hash of the text.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    sets = stored(map_batches(docs, _sets(n), "doc_id long, n_shingles long, key long"), "gram-sets")
+    sets = stored(map_batches(docs.withColumn("row", F.xxhash64("text")), _sets(n), "doc_id long, row long, n_shingles long, key long"), "gram-sets")
     first = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     running = Window.partitionBy("component").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
     members = first.where("first_id is not null").join(candidate_groups(docs, n, percent), "key")
@@ -206,9 +206,18 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     texts = texts.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
     links = components(map_batches(texts, _links(n, percent), "a long, b long"), "links").withColumnRenamed("node", "first_id")
     named = first.join(links, "first_id", "left").select("key", F.coalesce("component", "first_id").alias("component_id"))
-    return sets.join(named, "key", "left").select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return sets.join(named, "key", "left").select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without those whose group has a smaller doc_id.
+
+    Rows that repeat the doc_id that stays, and rows without doc_id, stay too.
+    """
+    others = similar_documents(docs, n, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
+    return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left_anti")
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 % of their four-word shingles."""
-    return similar_documents(documents(spark, folder), n=4, percent=85)
+    return similar_documents(documents(spark, folder), n=4, percent=85).drop("row")

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faregrid.llm.common import documents, stored
@@ -70,16 +70,21 @@ def block_quotas(targets: DataFrame, block: int) -> DataFrame:
     return found.select("r.source", "r.source_size", "r.target", (F.col("r.blocks") + F.coalesce("s.more", F.lit(0))).alias("blocks"))
 
 
+def _draw(seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), "doc_id", "source", "text")
+
+
 def mixed_words(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = MOST_REPEATS, seed: int = 17, block: int = BLOCK_WORDS, shard: int = SHARD_WORDS) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text, source): doc_id, size, source_size, target and taken.
+    """Per row of ``docs`` (doc_id, text, source): doc_id, draw, size, source_size, target and taken.
 
     ``size`` counts the words of the text, 0 for null or empty; ``target`` is the
     source's share in words; ``taken`` is how many words of the document the mix
     takes, repeats counted, at most ``most`` times its size.  A null source is a
-    source of its own.  The result depends on the rows and the seed alone.
+    source of its own; ``draw`` is the seeded hash that
+    puts documents in order.  The result depends on the rows and the seed alone.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("draw")), "document-sizes")
+    sizes = stored(docs.select("doc_id", "source", words.alias("size"), _draw(seed).alias("draw")), "document-sizes")
     quotas = stored(block_quotas(source_targets(sizes, weights, most), block), "source-quotas")
     placed = sizes.alias("d").join(quotas.alias("q"), F.expr("d.source <=> q.source")).select("d.*", "source_size", "target", "blocks")
     placed = placed.withColumn("shard", F.pmod(F.xxhash64("draw"), F.ceil(F.greatest("source_size", F.lit(1)) / shard)))
@@ -93,9 +98,21 @@ def mixed_words(docs: DataFrame, weights: Sequence[int] = WEIGHTS, most: int = M
     rounds = F.floor(F.col("quota") / F.greatest("words", F.lit(1)))
     before = F.sum("size").over(order) - F.col("size")
     once_more = F.greatest(F.lit(0), F.least("size", F.col("quota") - rounds * F.col("words") - before))
-    return drawn.select("doc_id", "size", "source_size", "target", (rounds * F.col("size") + once_more).cast("long").alias("taken"))
+    return drawn.select("doc_id", "draw", "size", "source_size", "target", (rounds * F.col("size") + once_more).cast("long").alias("taken"))
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix with sources weighted 5, 2, 1 in turn takes."""
-    return mixed_words(documents(spark, folder))
+    return mixed_words(documents(spark, folder)).drop("draw")
+
+
+def mixed_documents(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """``docs`` (doc_id, text, source and any other columns) as the mix has them: each row as often as it is taken.
+
+    A document of which the mix takes a part, at most one for each shard, comes
+    whole if that is half of it or more.  Documents without words stay once.
+    """
+    times = F.when(F.col("size") == 0, 1).otherwise(F.floor(F.col("taken") / F.greatest("size", F.lit(1)) + 0.5))
+    copies = mixed_words(docs, seed=seed).groupBy(F.col("draw").alias("_draw")).agg(F.max(times).cast("int").alias("_times"))
+    placed = docs.withColumn("_draw", _draw(seed)).join(copies.where("_times > 0"), "_draw")
+    return placed.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_times"))).select(*(F.col(f"`{c}`") for c in docs.columns))
