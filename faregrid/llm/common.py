@@ -18,6 +18,8 @@ _ODD2 = np.uint64(0xD6E8FEB86659FD93)
 _32 = np.uint64(32)
 _29 = np.uint64(29)
 
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents table of a folder of tables."""
@@ -25,10 +27,19 @@ def documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the cluster's shared folder and read it back: later steps no longer depend on lost executors."""
+    """Write a table to the cluster's shared folder and read it back.
+
+    Later steps no longer depend on lost executors, and the shuffle files behind
+    the table are removed at once.
+    """
     spark = df.sparkSession
     path = storage.run_root(spark, name)
-    df.write.parquet(path)
+    before = spark.conf.get(_CLEAN_UP)
+    spark.conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEAN_UP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -15,8 +15,9 @@ suffixes are refined up to that depth and never sorted within:
    own and that of the suffix h bytes later, which are reused from 1 up to
    ``length`` bytes.
 
-Identifiers are hashes, equal for equal bytes on all machines, so each refinement
-is one grouping over the cluster that keeps only the earliest suffix.
+Identifiers are hashes, equal for equal bytes on all machines.  A bucket's different
+runs are refined together in one task; a bucket with more than ``TOGETHER`` of them
+is dealt out to all tasks by the identifiers of its suffixes.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ from faregrid.llm.common import covered, documents, map_batches, mix, signed, sl
 
 LENGTH = 100
 GRAM = 32
+#: Most different runs of a bucket that one task refines.
+TOGETHER = 50_000
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _LEFT = np.uint64(0x9E3779B97F4A7C15)
@@ -107,6 +110,42 @@ def _suffixes(length: int):
     return run
 
 
+def _refined(length: int):
+    """The suffixes of each bucket that have an earlier equal one in it, as spans; buckets come whole, the earliest run first."""
+
+    def spans(table: pa.Table) -> pa.RecordBatch:
+        parts = table.column("part").to_pylist()
+        sizes = np.array([len(x) for x in parts])
+        counts = sizes - length + 1
+        rows = np.repeat(np.arange(len(parts)), counts)
+        offsets = np.arange(len(rows)) - np.repeat(np.cumsum(counts) - counts, counts)
+        ids = bucket_ids(b"".join(parts), length)[np.repeat(np.cumsum(sizes) - sizes, counts) + offsets]
+        again = np.ones(len(ids), bool)
+        again[np.unique(ids, return_index=True)[1]] = False
+        found = np.flatnonzero(again)
+        new = np.append(True, (found[1:] != found[:-1] + 1) | (rows[found[1:]] != rows[found[:-1]]))[: len(found)]
+        first, last = found[new], found[np.append(new[1:], True)[: len(found)]]
+        starts = table.column("start").to_numpy()[rows[first]]
+        take = pa.array(rows[first])
+        arrays = [table.column(c).combine_chunks().take(take) for c in ("id", "row")]
+        return pa.RecordBatch.from_arrays([*arrays, pa.array((starts + offsets[first]).astype(np.int32)), pa.array((starts + offsets[last] + length).astype(np.int32))], ["id", "row", "start", "end"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            buckets = table.column("bucket").to_numpy()
+            whole = int(np.searchsorted(buckets, buckets[-1])) if len(buckets) else 0
+            held = table.slice(whole)
+            if whole:
+                yield spans(table.slice(0, whole))
+        if held is not None and held.num_rows:
+            yield spans(held)
+
+    return run
+
+
 def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, removed, spans, kept = [], [], [], []
@@ -121,7 +160,7 @@ def _kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (sizes, removed, spans)), pa.array(kept, pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGETHER) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): doc_id, n_bytes, n_removed, n_spans and the kept bytes.
 
     Removed is each byte of the UTF-8 text in a string of ``length`` bytes that
@@ -138,14 +177,18 @@ def without_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     shared = shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
     place = F.struct("id", "row", "start")
     found = stored(map_batches(docs.select("id", "row", "text").join(shared, "id"), _runs(length), "id long, row long, start int, bucket long, run long, part binary"), "suffix-runs")
-    earliest = found.groupBy("run").agg(F.min(place).alias("first"))
-    ends = F.col("start") + F.length("part")
-    repeated = found.join(earliest, "run").where(place > F.col("first")).select("id", "row", "start", ends.alias("end"))
-    mixed = found.groupBy("bucket").agg(F.min("run").alias("a"), F.max("run").alias("b")).where("a < b").select("bucket")
-    left = found.join(earliest, "run").where(place == F.col("first")).join(mixed, "bucket")
-    suffixes = stored(map_batches(left.select("id", "row", "start", "part"), _suffixes(length), "id long, row long, start int, suffix long"), "suffixes")
+    different = found.groupBy("run").agg(F.min(place).alias("first"), F.first("bucket").alias("bucket"), F.first("part").alias("part"))
+    different = stored(different.select("run", "first.*", "bucket", "part"), "different-runs")
+    first = different.select("run", place.alias("first"))
+    repeated = found.join(first, "run").where(place > F.col("first")).select("id", "row", "start", (F.col("start") + F.length("part")).alias("end"))
+    sizes = different.groupBy("bucket").agg(F.count("*").alias("n"))
+    several = different.join(sizes.where(f"n between 2 and {together}").select("bucket"), "bucket").select("bucket", "id", "row", "start", "part")
+    ordered = several.repartition("bucket").sortWithinPartitions("bucket", "id", "row", "start")
+    refined = map_batches(ordered, _refined(length), "id long, row long, start int, end int")
+    many = different.join(sizes.where(f"n > {together}").select("bucket"), "bucket").select("id", "row", "start", "part")
+    suffixes = map_batches(many, _suffixes(length), "id long, row long, start int, suffix long")
     again = suffixes.join(suffixes.groupBy("suffix").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "suffix").where(place > F.col("first"))
-    spans = repeated.union(again.select("id", "row", "start", (F.col("start") + length).alias("end")))
+    spans = repeated.union(refined).union(again.select("id", "row", "start", (F.col("start") + length).alias("end")))
     spans = stored(spans.groupBy("id", "row").agg(F.collect_list(F.struct("start", "end")).alias("spans")), "repeated-spans")
     texts = docs.join(spans, ["id", "row"], "left").select("doc_id", "text", F.col("spans.start").alias("starts"), F.col("spans.end").alias("ends"))
     return map_batches(texts, _kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
