@@ -87,12 +87,12 @@ def _runs(length: int):
                 starts, ends, buckets = runs(text, length)
                 shared = np.flatnonzero(np.isin(buckets.view(np.int64), batch.column("buckets")[i].values.to_numpy()))
                 parts = [text[a : b + length - 1] for a, b in zip(starts[shared], ends[shared])]
-                out.append((np.full(len(parts), i), buckets[shared], starts[shared], parts))
+                out.append((np.full(len(parts), i), buckets[shared], starts[shared], ends[shared] + length - 1, parts))
             if out:
                 rows = np.concatenate([x[0] for x in out])
-                parts = [p for x in out for p in x[3]]
+                parts = [p for x in out for p in x[4]]
                 keys = np.fromiter(map(xxhash.xxh3_64_intdigest, parts), np.uint64, len(parts))
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("row").take(rows), pa.array(np.concatenate([x[2] for x in out]).astype(np.int32)), signed(np.concatenate([x[1] for x in out])), signed(keys), pa.array(parts, pa.binary())], ["id", "row", "start", "bucket", "run", "part"])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(rows), batch.column("row").take(rows), *(pa.array(np.concatenate([x[i] for x in out]).astype(np.int32)) for i in (2, 3)), signed(np.concatenate([x[1] for x in out])), signed(keys), pa.array(parts, pa.binary())], ["id", "row", "start", "end", "bucket", "run", "part"])
 
     return run
 
@@ -176,11 +176,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, together: int = TOGET
     shared = first.join(first.groupBy("bucket").agg(F.sum("n").alias("all")).where("all > 1").select("bucket"), "bucket")
     shared = shared.groupBy("id").agg(F.collect_list("bucket").alias("buckets"))
     place = F.struct("id", "row", "start")
-    found = stored(map_batches(docs.select("id", "row", "text").join(shared, "id"), _runs(length), "id long, row long, start int, bucket long, run long, part binary"), "suffix-runs")
+    found = stored(map_batches(docs.select("id", "row", "text").join(shared, "id"), _runs(length), "id long, row long, start int, end int, bucket long, run long, part binary"), "suffix-runs")
     different = found.groupBy("run").agg(F.min(place).alias("first"), F.first("bucket").alias("bucket"), F.first("part").alias("part"))
     different = stored(different.select("run", "first.*", "bucket", "part"), "different-runs")
     first = different.select("run", place.alias("first"))
-    repeated = found.join(first, "run").where(place > F.col("first")).select("id", "row", "start", (F.col("start") + F.length("part")).alias("end"))
+    repeated = found.join(first, "run").where(place > F.col("first")).select("id", "row", "start", "end")
     sizes = different.groupBy("bucket").agg(F.count("*").alias("n"))
     several = different.join(sizes.where(f"n between 2 and {together}").select("bucket"), "bucket").select("bucket", "id", "row", "start", "part")
     ordered = several.repartition("bucket").sortWithinPartitions("bucket", "id", "row", "start")
