@@ -364,15 +364,6 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- layout
 
 
-def _small_target(spark: SparkSession, path: str, files_per_partition: int = 8) -> int:
-    """A file-size target giving several files per partition on a small table."""
-    from faregrid.operators import layout
-
-    sizes = layout.partition_bytes(spark, path, schemas.SILVER_PARTITIONS)
-    biggest = max((s for _, s in sizes), default=1)
-    return max(16 * 1024, biggest // files_per_partition)
-
-
 def table_detail(spark: SparkSession, folder: str) -> DataFrame:
     """Data files and bytes of freshly built Silver."""
     from faregrid.operators import layout
@@ -395,8 +386,7 @@ def zorder_cluster(spark: SparkSession, folder: str) -> DataFrame:
     from faregrid.plans import layout as layout_plan
 
     build = _built_silver(spark, folder, "zorder_cluster")
-    path = layout_plan.zorder_cluster(spark, build.path, target_bytes=_small_target(spark, build.path),
-                                      table_name="silver")
+    path = layout_plan.zorder_cluster(spark, build.path, table_name="silver")
     return silver_plan.read_silver(spark, path)
 
 
@@ -414,9 +404,8 @@ def clustering_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     from faregrid.plans import layout as layout_plan
 
     build = _built_silver(spark, folder, "clustering_effectiveness")
-    target = _small_target(spark, build.path)
-    before = layout_plan.compact_table(spark, build.path, target_bytes=target)
-    after = layout_plan.zorder_cluster(spark, build.path, target_bytes=target)
+    before = layout_plan.compact_table(spark, build.path)
+    after = layout_plan.zorder_cluster(spark, build.path)
     return layout_plan.clustering_effectiveness(spark, before, after)
 
 

@@ -54,11 +54,11 @@ def exact_cast(col: str, source: T.DataType, target: T.DataType) -> Column:
 
 
 def plain_text_sql(x: str, dtype: T.DataType) -> str:
-    """Decimal text without exponent or grouping."""
+    """Decimal text without exponent or grouping; doubles of 1e28 and more keep their exponent."""
     if isinstance(dtype, (T.FloatType, T.DoubleType)):
         return (
             f"CASE WHEN isnan({x}) OR abs({x}) = double('inf') THEN CAST({x} AS STRING)"
-            f" ELSE regexp_replace(CAST(CAST({x} AS DECIMAL(38,10)) AS STRING), '\\\\.?0+$', '') END"
+            f" ELSE coalesce(regexp_replace(CAST(try_cast({x} AS DECIMAL(38,10)) AS STRING), '\\\\.0+$|(\\\\.[0-9]*[1-9])0+$', '$1'), CAST({x} AS STRING)) END"
         )
     return f"CAST({x} AS STRING)"
 

@@ -74,14 +74,17 @@ def ingest_full_refresh(
     bronze_root: str,
     table_name: str = "bronze",
     pattern: str = landing_src.PARQUET_GLOB,
+    stream_table: str = "bronze_stream",
 ) -> BronzeBuild:
     """Rebuild Bronze from every landing file and publish it.
 
-    The named table is dropped first, the rows go to a new snapshot (which
+    The named tables of both ingestion routes are dropped first, the rows go to a new snapshot (which
     supersedes earlier snapshots and stream epochs), then the table is
     recreated over it.  No row is filtered; repeats are kept.
     """
-    storage.drop_published(spark, table_name)
+    landing_src.list_files(spark, landing, pattern)
+    for name in (table_name, stream_table):
+        storage.drop_published(spark, name)
     bronze = read_landing(spark, landing, pattern, lineage="batch")
     path = storage.write_snapshot(bronze, bronze_root)
     full = storage.publish(spark, table_name, path)

@@ -26,11 +26,12 @@ def list_files(spark: SparkSession, landing: str, pattern: str = PARQUET_GLOB) -
     """Files directly in ``landing`` whose base name matches ``pattern``.
 
     Uses the ``binaryFile`` source and selects only metadata, so file
-    contents are never read.  Sub-directories are not descended.
+    contents are never read.  Sub-directories are not descended.  A directory
+    without files gives no rows; one that doesn't exist is an error.
     Columns: ``path``, ``file_name``, ``size_bytes``, ``modified``.
     """
     if not storage.exists(spark, landing):
-        return spark.createDataFrame([], "path string, file_name string, size_bytes bigint, modified timestamp")
+        raise FileNotFoundError(f"there is no landing directory {landing}")
     files = (
         spark.read.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
@@ -50,7 +51,8 @@ def list_files(spark: SparkSession, landing: str, pattern: str = PARQUET_GLOB) -
 def file_inventory(spark: SparkSession, landing: str, pattern: str = PARQUET_GLOB) -> DataFrame:
     """Name and size of each landing file; MiB rounded half up to 2 places."""
     files = list_files(spark, landing, pattern)
-    mb = F.round((F.col("size_bytes").cast("decimal(38,0)") / F.lit(1048576)), 2).cast("double")
+    # Whole hundredths, so that the size is rounded only once.
+    mb = F.expr("(size_bytes * 100 + 524288) DIV 1048576 / 100D")
     return files.select("file_name", "size_bytes", mb.alias("size_mb"))
 
 

@@ -274,7 +274,7 @@ def stream_late_arrivals(
         ).filter(f"{PICKUP} < watermark").selectExpr("*", "true AS late")
         marker = spark.range(1).selectExpr(f"{top_sql} AS max_pickup_seen", "false AS late")
         out = late.unionByName(marker, allowMissingColumns=True)
-        out.coalesce(1).write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{prefix}{storage.stamp()}")
+        out.write.mode("errorifexists").parquet(f"{out_root.rstrip('/')}/{prefix}{storage.stamp()}")
 
     query = (
         bronze.writeStream.foreachBatch(flag)

@@ -166,3 +166,10 @@ def test_late_refresh_leaves_other_months_alone(spark, workdir):
                  .distinct().collect()}
     assert jan_after == jan_before
     assert spark.table(table).count() == spark.read.parquet(build.path).count() + 2
+    # Rewrites start from the table's rows, the late ones included, and it stays known that they are in.
+    rows = spark.table(table).count()
+    compacted = layout_plan.compact_table(spark, build.path, table_name="silver_r2")
+    assert spark.table(table).count() == spark.read.parquet(compacted).count() == rows
+    clustered = layout_plan.zorder_cluster(spark, compacted, table_name="silver_r2")
+    assert spark.table(table).count() == spark.read.parquet(clustered).count() == rows
+    assert refresh.late_delivery_partition_refresh(spark, "silver_r2", f"{workdir}/s", late, zones_path, "feb_late").skipped
