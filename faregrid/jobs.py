@@ -7,6 +7,9 @@ trip files are the files matching :data:`TRIP_FILES`.  Jobs that write
 (layers, marts, layout rewrites, streams) write under a fresh run folder of
 the session's shared working folder (``spark.checkpoint.dir``) and return
 what they read back, so each run is independent and nothing is overwritten.
+
+Jobs over a layer take the path of a stored one (``bronze``, ``silver``, ``mart``)
+and build it from the folder only if none is given.
 """
 
 from __future__ import annotations
@@ -38,15 +41,22 @@ def zone_lookup(spark: SparkSession, folder: str) -> tuple[DataFrame, bool]:
     return zone_src.dimension(zone_src.read_zones(spark, deliveries.zones_path(folder)))
 
 
-def silver_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver over the conformed deliveries, as a lazy plan (lineage columns absent)."""
+def silver_rows(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    """The Silver stored at a path, or else Silver over the conformed deliveries as a lazy plan (lineage columns absent)."""
+    if stored:
+        return silver_plan.read_silver(spark, stored)
     zones, small = zone_lookup(spark, folder)
     return silver.build_silver(bronze_rows(spark, folder), zones, broadcastable=small)
 
 
-def _mart_job(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _write_silver(spark: SparkSession, folder: str, root: str) -> str:
+    rows = silver_plan.cluster_for_write(silver_rows(spark, folder))
+    return storage.write_snapshot(rows, f"{root}/silver", partition_by=schemas.SILVER_PARTITIONS)
+
+
+def _mart_job(spark: SparkSession, folder: str, name: str, silver: str | None) -> DataFrame:
     root = storage.run_root(spark, name)
-    path = gold_plan.write_mart(spark, gold.MARTS[name](silver_rows(spark, folder)), root, name, publish=False)
+    path = gold_plan.write_mart(spark, gold.MARTS[name](silver_rows(spark, folder, silver)), root, name, publish=False)
     return gold_plan.read_mart(spark, path, gold_plan.mart_order(name))
 
 
@@ -85,34 +95,34 @@ def bronze_full_reingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(build.path)
 
 
-def _stored_bronze(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    root = storage.run_root(spark, name)
-    build = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", pattern=TRIP_FILES)
-    return spark.read.parquet(build.path)
+def _stored_bronze(spark: SparkSession, folder: str, name: str, bronze: str | None) -> DataFrame:
+    if bronze is None:
+        root = storage.run_root(spark, name)
+        bronze = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", pattern=TRIP_FILES).path
+    return spark.read.parquet(bronze)
 
 
-def bronze_schema_check(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_schema_check(spark: SparkSession, folder: str, bronze: str | None = None) -> DataFrame:
     """Stored Bronze against its 22-column contract; fails if any column is off."""
-    return quality.require_schema(_stored_bronze(spark, folder, "bronze_schema_check"), schemas.BRONZE)
+    return quality.require_schema(_stored_bronze(spark, folder, "bronze_schema_check", bronze), schemas.BRONZE)
 
 
-def lineage_null_check(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.lineage_null_check(_stored_bronze(spark, folder, "lineage_null_check"))
+def lineage_null_check(spark: SparkSession, folder: str, bronze: str | None = None) -> DataFrame:
+    return quality.lineage_null_check(_stored_bronze(spark, folder, "lineage_null_check", bronze))
 
 
-def source_files(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.source_files(_stored_bronze(spark, folder, "source_files"))
+def source_files(spark: SparkSession, folder: str, bronze: str | None = None) -> DataFrame:
+    return quality.source_files(_stored_bronze(spark, folder, "source_files", bronze))
 
 
-def duplicate_check(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_check(spark: SparkSession, folder: str, bronze: str | None = None) -> DataFrame:
     """Whole-row duplicates of stored Bronze, lineage included."""
-    return quality.duplicate_check(_stored_bronze(spark, folder, "duplicate_check"))
+    return quality.duplicate_check(_stored_bronze(spark, folder, "duplicate_check", bronze))
 
 
-def bronze_audit(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_audit(spark: SparkSession, folder: str, bronze: str | None = None) -> DataFrame:
     """NULLs per column, key statistics and whole-row duplicates of stored Bronze."""
-    stored = _stored_bronze(spark, folder, "bronze_audit")
-    return quality.bronze_audit(stored)
+    return quality.bronze_audit(_stored_bronze(spark, folder, "bronze_audit", bronze))
 
 
 # --------------------------------------------------------------------------- audits over conformed rows
@@ -201,73 +211,75 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return silver_plan.read_silver(spark, build.path)
 
 
-def partition_listing(spark: SparkSession, folder: str) -> DataFrame:
-    build = _built_silver(spark, folder, "partition_listing")
-    return build.partitions
+def partition_listing(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    silver = silver or _built_silver(spark, folder, "partition_listing").path
+    return quality.partition_listing(silver_plan.read_silver(spark, silver))
 
 
-def silver_audit(spark: SparkSession, folder: str) -> DataFrame:
-    build = _built_silver(spark, folder, "silver_audit")
-    return quality.silver_audit(silver_plan.read_silver(spark, build.path), bronze_rows(spark, folder))
+def silver_audit(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    silver = silver or _built_silver(spark, folder, "silver_audit").path
+    return quality.silver_audit(silver_plan.read_silver(spark, silver), bronze_rows(spark, folder))
 
 
 # --------------------------------------------------------------------------- Gold
 
 
-def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart_job(spark, folder, "daily_revenue")
+def daily_revenue(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    return _mart_job(spark, folder, "daily_revenue", silver)
 
 
-def hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart_job(spark, folder, "hourly_demand")
+def hourly_demand(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    return _mart_job(spark, folder, "hourly_demand", silver)
 
 
-def zone_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart_job(spark, folder, "zone_performance")
+def zone_performance(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    return _mart_job(spark, folder, "zone_performance", silver)
 
 
-def payment_analysis(spark: SparkSession, folder: str) -> DataFrame:
-    return _mart_job(spark, folder, "payment_analysis")
+def payment_analysis(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    return _mart_job(spark, folder, "payment_analysis", silver)
 
 
-def borough_month_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return gold.borough_month_totals(silver_rows(spark, folder))
+def borough_month_totals(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    return gold.borough_month_totals(silver_rows(spark, folder, silver))
 
 
-def _report(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _report(spark: SparkSession, folder: str, name: str, mart: str | None) -> DataFrame:
     source, report = gold.REPORTS[name]
-    mart = gold.MARTS[source](silver_rows(spark, folder))
-    return report(mart)
+    return report(spark.read.parquet(mart) if mart else gold.MARTS[source](silver_rows(spark, folder)))
 
 
-def borough_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "borough_revenue")
+def borough_revenue(spark: SparkSession, folder: str, mart: str | None = None) -> DataFrame:
+    return _report(spark, folder, "borough_revenue", mart)
 
 
-def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "peak_hours")
+def peak_hours(spark: SparkSession, folder: str, mart: str | None = None) -> DataFrame:
+    return _report(spark, folder, "peak_hours", mart)
 
 
-def top_zones(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "top_zones")
+def top_zones(spark: SparkSession, folder: str, mart: str | None = None) -> DataFrame:
+    return _report(spark, folder, "top_zones", mart)
 
 
-def payment_split(spark: SparkSession, folder: str) -> DataFrame:
-    return _report(spark, folder, "payment_split")
+def payment_split(spark: SparkSession, folder: str, mart: str | None = None) -> DataFrame:
+    return _report(spark, folder, "payment_split", mart)
 
 
-def gold_build(spark: SparkSession, folder: str) -> DataFrame:
+def gold_build(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
     """Build, write and publish the four marts; one row per mart with its row count."""
     root = storage.run_root(spark, "gold_build")
-    return gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold", share_input=True).counts
+    stored = silver_rows(spark, folder, silver or _write_silver(spark, folder, root))
+    return gold_plan.build_gold(spark, stored, f"{root}/gold").counts
 
 
-def gold_sanity_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """The four reports over freshly built marts, as one long table of JSON rows."""
-    root = storage.run_root(spark, "gold_sanity_reports")
-    build = gold_plan.build_gold(spark, silver_rows(spark, folder), f"{root}/gold", publish=False, share_input=True)
+def gold_sanity_reports(spark: SparkSession, folder: str, marts: dict[str, str] | None = None) -> DataFrame:
+    """The four reports over stored marts (paths by name), as one long table of JSON rows."""
+    if marts is None:
+        root = storage.run_root(spark, "gold_sanity_reports")
+        stored = silver_rows(spark, folder, _write_silver(spark, folder, root))
+        marts = gold_plan.build_gold(spark, stored, f"{root}/gold", publish=False).paths
     frames = []
-    for name, report in gold_plan.reports(spark, build.paths).items():
+    for name, report in gold_plan.reports(spark, marts).items():
         frames.append(
             report.select(
                 F.lit(name).alias("report"),
@@ -291,12 +303,21 @@ def table_summary(spark: SparkSession, folder: str) -> DataFrame:
     return conform.union_by_name(frames)
 
 
-def gold_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    bronze = bronze_rows(spark, folder)
-    zones, small = zone_lookup(spark, folder)
-    rows = silver.build_silver(bronze, zones, broadcastable=small)
-    marts = {name: build(rows) for name, build in gold.MARTS.items()}
-    return quality.gold_reconciliation(bronze, rows, silver.rejected_trips(bronze), marts)
+def stored_layers(spark: SparkSession, folder: str, root: str) -> dict[str, str]:
+    """Write every layer below ``root``; the paths of bronze, silver, rejected and each mart."""
+    bronze = storage.write_snapshot(bronze_rows(spark, folder), f"{root}/bronze")
+    rejected = storage.write_snapshot(silver.rejected_trips(spark.read.parquet(bronze)), f"{root}/rejected")
+    path = _write_silver(spark, folder, root)
+    marts = gold_plan.build_gold(spark, silver_rows(spark, folder, path), f"{root}/gold", publish=False).paths
+    return {"bronze": bronze, "silver": path, "rejected": rejected, **marts}
+
+
+def gold_reconciliation(spark: SparkSession, folder: str, layers: dict[str, str] | None = None) -> DataFrame:
+    """Row counts of the stored layers against each other; ``layers`` as :func:`stored_layers` returns them."""
+    layers = layers or stored_layers(spark, folder, storage.run_root(spark, "gold_reconciliation"))
+    stored = {name: spark.read.parquet(path) for name, path in layers.items()}
+    marts = {name: stored[name] for name in gold.MARTS}
+    return quality.gold_reconciliation(stored["bronze"], stored["silver"], stored["rejected"], marts)
 
 
 # --------------------------------------------------------------------------- ingestion routes
@@ -364,12 +385,11 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
 # --------------------------------------------------------------------------- layout
 
 
-def table_detail(spark: SparkSession, folder: str) -> DataFrame:
-    """Data files and bytes of freshly built Silver."""
+def table_detail(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
+    """Data files and bytes of stored Silver."""
     from faregrid.operators import layout
 
-    build = _built_silver(spark, folder, "table_detail")
-    return layout.table_detail(spark, build.path)
+    return layout.table_detail(spark, silver or _built_silver(spark, folder, "table_detail").path)
 
 
 def compact_table(spark: SparkSession, folder: str) -> DataFrame:

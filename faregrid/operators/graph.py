@@ -1,27 +1,24 @@
 """PageRank of zones over the trip flow graph.
 
 Trips are first aggregated into weighted edges (pickup zone -> dropoff zone),
-a map-side combined ``groupBy`` whatever the trip volume.  The edge list is
-bounded by the number of zone pairs, not by trips.  When it is within
-``LOCAL_EDGE_LIMIT`` edges (checked with a count) the ranks are solved in one
-pandas task by power iteration to full double precision; a larger graph is
-iterated as DataFrame joins and aggregations, checkpointed every few rounds.
+a map-side combined ``groupBy`` whatever the trip volume.  Ranks come from power
+iteration, each step one join and one aggregation over the stored edges.
 
 Ranks solve r(v) = (1 - d)/N + d * (sum over u with W(u) > 0 of r(u) w(u,v)/W(u)
-+ sum over dangling u of r(u)/N), summing to 1.
++ sum over dangling u of r(u)/N), summing to 1.  What links don't pass on goes to
+all zones alike, so a step needs only the sum of what they do pass on.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faregrid.sources import storage
+
 DAMPING = 0.85
-LOCAL_EDGE_LIMIT = 5_000_000
-TOLERANCE = 1e-15
-MAX_ITERATIONS = 1000
+TOLERANCE = 1e-13
+MAX_ITERATIONS = 300
 
 
 def flow_edges(trips: DataFrame, src: str = "pulocationid", dst: str = "dolocationid") -> DataFrame:
@@ -33,90 +30,44 @@ def flow_edges(trips: DataFrame, src: str = "pulocationid", dst: str = "dolocati
     )
 
 
-def _solve(edges: pd.DataFrame, damping: float, tol: float, max_iter: int) -> pd.DataFrame:
-    nodes = np.unique(np.concatenate([edges["u"].to_numpy(), edges["v"].to_numpy()]))
-    n = len(nodes)
-    if n == 0:
-        return pd.DataFrame({"location_id": pd.Series([], dtype="int32"), "rank": pd.Series([], dtype="float64")})
-    u = np.searchsorted(nodes, edges["u"].to_numpy())
-    v = np.searchsorted(nodes, edges["v"].to_numpy())
-    w = edges["w"].to_numpy(dtype=np.float64)
-    out_w = np.bincount(u, weights=w, minlength=n)
-    dangling = out_w == 0
-    share = w / out_w[u]
-    rank = np.full(n, 1.0 / n)
-    for _ in range(max_iter):
-        flow = np.bincount(v, weights=rank[u] * share, minlength=n)
-        nxt = (1.0 - damping) / n + damping * (flow + rank[dangling].sum() / n)
-        nxt /= nxt.sum()
-        delta = np.abs(nxt - rank).sum()
-        rank = nxt
-        if delta < tol:
-            break
-    return pd.DataFrame({"location_id": nodes.astype("int32"), "rank": rank})
-
-
-def pagerank_local(edges: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """Solve a bounded edge list in one pandas task."""
-    from faregrid.session import ensure_importable
-
-    ensure_importable(edges.sparkSession)
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _solve(pdf, damping, TOLERANCE, MAX_ITERATIONS)
-
-    return (
-        edges.withColumn("__one", F.lit(0))
-        .groupBy("__one")
-        .applyInPandas(lambda pdf: solve(pdf.drop(columns=["__one"])), "location_id int, rank double")
-    )
-
-
-def pagerank_distributed(edges: DataFrame, damping: float = DAMPING, tol: float = 1e-12,
-                         max_iter: int = 300, checkpoint_every: int = 5) -> DataFrame:
-    """Power iteration as DataFrame operations, for edge lists too large for one task."""
-    from faregrid.sources import storage
+def pagerank(edges: DataFrame, damping: float = DAMPING, tol: float = TOLERANCE,
+             max_iter: int = MAX_ITERATIONS) -> DataFrame:
+    """``location_id, rank`` of every node of weighted edges ``u, v, w``.
 
+    Every step is written to the shared working folder, so the plan stays
+    short and a lost executor costs at most one step.
+    """
     spark = edges.sparkSession
-    storage.shared_dir(spark)
-    nodes = edges.select(F.col("u").alias("id")).union(edges.select(F.col("v").alias("id"))).distinct()
-    nodes = nodes.checkpoint(eager=True)
-    n = nodes.count()
-    out_w = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
-    links = edges.join(out_w, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("share"))
-    links = links.checkpoint(eager=True)
-    has_out = out_w.select(F.col("u").alias("id"), F.lit(True).alias("has_out"))
-    rank = nodes.select("id", F.lit(1.0 / n).alias("rank"))
-    for i in range(max_iter):
-        dangling = rank.join(has_out, "id", "left").filter(F.col("has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d")
-        )
-        flow = links.join(rank.withColumnRenamed("id", "u"), "u").groupBy("v").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("flow")
-        )
-        d = dangling.collect()[0].d
-        nxt = nodes.join(flow.withColumnRenamed("v", "id"), "id", "left").select(
-            "id",
-            (F.lit((1.0 - damping) / n) + F.lit(damping) * (F.coalesce(F.col("flow"), F.lit(0.0)) + F.lit(d / n))).alias(
-                "rank"
+    root = storage.run_root(spark, "pagerank")
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        return spark.read.schema(df.schema).parquet(storage.write_snapshot(df, f"{root}/{name}"))
+
+    edges = stored(edges, "edges")
+    weights = edges.groupBy("u").agg(F.sum("w").alias("out_weight"))
+    shares = edges.join(weights, "u").select("u", "v", (F.col("w") / F.col("out_weight")).alias("share"))
+    nodes = edges.select("u").union(edges.select("v")).distinct()
+    # A link of each node to itself that passes nothing on keeps nodes without incoming trips.
+    own = nodes.select("u", F.col("u").alias("v"), F.lit(0.0).alias("share"), F.lit(True).alias("own"))
+    links = stored(shares.withColumn("own", F.lit(False)).union(own), "links")
+    flows = links.filter("own").select(F.col("u").alias("id"), F.lit(0.0).alias("flow"))
+    n, total = flows.count(), 0.0
+    for _ in range(max_iter if n else 0):
+        ranks = flows.select(F.col("id").alias("u"), "flow", (F.col("flow") + (1.0 - total) / n).alias("rank"))
+        flows = stored(
+            links.join(ranks, "u").groupBy(F.col("v").alias("id")).agg(
+                (damping * F.sum(F.col("rank") * F.col("share"))).alias("flow"),
+                F.max(F.when(F.col("own"), F.col("flow"))).alias("before"),
             ),
+            "flows",
         )
-        nxt = nxt.checkpoint(eager=True) if (i + 1) % checkpoint_every == 0 else nxt.cache()
-        delta = nxt.join(rank.withColumnRenamed("rank", "old"), "id").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta")
-        ).collect()[0].delta
-        if rank.is_cached:
-            rank.unpersist()
-        rank = nxt
-        if delta < tol:
+        step = flows.agg(F.sum("flow").alias("total"), F.sum(F.abs(F.col("flow") - F.col("before"))).alias("change")).first()
+        total = step.total
+        if step.change < tol:
             break
-    total = rank.agg(F.sum("rank").alias("t")).collect()[0].t
-    return rank.select(F.col("id").cast("int").alias("location_id"), (F.col("rank") / F.lit(total)).alias("rank"))
+    return flows.select(F.col("id").cast("int").alias("location_id"), (F.col("flow") + (1.0 - total) / max(n, 1)).alias("rank"))
 
 
-def zone_flow_rank(silver: DataFrame, damping: float = DAMPING, local_edge_limit: int = LOCAL_EDGE_LIMIT) -> DataFrame:
+def zone_flow_rank(silver: DataFrame, damping: float = DAMPING) -> DataFrame:
     """PageRank of every zone id occurring as pickup or dropoff."""
-    edges = flow_edges(silver)
-    if edges.limit(local_edge_limit + 1).count() <= local_edge_limit:
-        return pagerank_local(edges, damping)
-    return pagerank_distributed(edges, damping)
+    return pagerank(flow_edges(silver), damping)

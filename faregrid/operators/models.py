@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,9 +70,8 @@ def fare_model(silver: DataFrame, model_path: str, max_iter: int = 40, max_depth
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                        lossType="absolute", seed=seed, maxBins=64)
-    gbt.fit(assembler.transform(train)).save(model_path)
-    stored = GBTRegressionModel.load(model_path)
-    scored = stored.transform(assembler.transform(test)).select("ratecodeid", "label", "prediction")
+    Pipeline(stages=[assembler, gbt]).fit(train).save(model_path)
+    scored = PipelineModel.load(model_path).transform(test).select("ratecodeid", "label", "prediction")
 
     by_code = order_stats.lower_median(train.select("ratecodeid", "label"), ["ratecodeid"], "label")
     overall_rows = order_stats.lower_median(train.select("label"), [], "label").collect()
@@ -114,20 +114,15 @@ def tip_model(silver: DataFrame, model_path: str, seed: int = 7) -> DataFrame:
     """Logistic model of the chance a card trip is tipped; held-out log loss vs the base rate."""
     rows = tip_features(silver)
     train, test = _split(rows)
-    indexer = StringIndexer(inputCol="borough", outputCol="borough_ix", handleInvalid="keep").fit(train)
-    encoder = OneHotEncoder(inputCols=["borough_ix"], outputCols=["borough_vec"], handleInvalid="keep").fit(
-        indexer.transform(train)
-    )
-    assembler = VectorAssembler(inputCols=["borough_vec", *TIP_NUMERIC], outputCol="raw")
-
-    def prepare(df: DataFrame) -> DataFrame:
-        return assembler.transform(encoder.transform(indexer.transform(df)))
-
-    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=False).fit(prepare(train))
-    lr = LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4)
-    lr.fit(scaler.transform(prepare(train))).save(model_path)
-    stored = LogisticRegressionModel.load(model_path)
-    scored = stored.transform(scaler.transform(prepare(test)))
+    stages = [
+        StringIndexer(inputCol="borough", outputCol="borough_ix", handleInvalid="keep"),
+        OneHotEncoder(inputCols=["borough_ix"], outputCols=["borough_vec"], handleInvalid="keep"),
+        VectorAssembler(inputCols=["borough_vec", *TIP_NUMERIC], outputCol="raw"),
+        StandardScaler(inputCol="raw", outputCol="features", withMean=False),
+        LogisticRegression(labelCol="label", featuresCol="features", maxIter=100, regParam=1e-4),
+    ]
+    Pipeline(stages=stages).fit(train).save(model_path)
+    scored = PipelineModel.load(model_path).transform(test)
     eps = 1e-15
     from pyspark.ml.functions import vector_to_array
 

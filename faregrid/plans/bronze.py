@@ -111,20 +111,8 @@ def current_entry(spark: SparkSession, bronze_root: str) -> str | None:
 
 
 def committed_batches(spark: SparkSession, epoch: str) -> list[str]:
-    """One committed directory per micro-batch id of a stream epoch.
-
-    A batch replayed after a failure may have been committed twice; its
-    contents are the same files, so the earliest committed attempt is used.
-    """
-    chosen: dict[str, str] = {}
-    for d in storage.list_dirs(spark, epoch):
-        base = d.rstrip("/").rsplit("/", 1)[-1]
-        if not base.startswith(BATCH_PREFIX) or not storage.committed(spark, d):
-            continue
-        batch_id = base.split("-")[1]
-        if batch_id not in chosen or d < chosen[batch_id]:
-            chosen[batch_id] = d
-    return [chosen[k] for k in sorted(chosen)]
+    """The directories of a stream epoch's micro-batches in order, one for each."""
+    return [d for d in storage.list_dirs(spark, epoch) if d.rstrip("/").rsplit("/", 1)[-1].startswith(BATCH_PREFIX)]
 
 
 def read_epoch(spark: SparkSession, epoch: str) -> DataFrame:

@@ -50,20 +50,12 @@ def mart_order(name: str) -> list:
     return orders[name]
 
 
-def build_gold(
-    spark: SparkSession, silver: DataFrame, gold_root: str, publish: bool = True, share_input: bool = False
-) -> GoldBuild:
-    """Recompute every mart from Silver into new snapshots and publish each.
-
-    With ``share_input`` the Silver plan is persisted (memory, then disk) for
-    the four aggregations and released afterwards; use it when Silver is a
-    computed plan rather than a stored table.  Returns each mart's path and
-    the rows written per mart.
-    """
-    from pyspark import StorageLevel
+def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, publish: bool = True) -> GoldBuild:
+    """Recompute every mart from stored Silver into new snapshots and publish each.
 
-    if share_input:
-        silver = silver.persist(StorageLevel.MEMORY_AND_DISK)
+    Each mart scans only its own columns of Silver.  Returns each mart's path
+    and the rows written per mart.
+    """
     paths, tables = {}, {}
     for name, build in gold.MARTS.items():
         if publish:
@@ -76,8 +68,6 @@ def build_gold(
             F.lit(name).alias("table_name"), "row_count"
         )
         counts = c if counts is None else counts.unionByName(c)
-    if share_input:
-        silver.unpersist()
     return GoldBuild(paths=paths, tables=tables, counts=counts)
 
 

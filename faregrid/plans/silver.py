@@ -28,25 +28,16 @@ def load_dimension(spark: SparkSession, zones_path: str) -> tuple[DataFrame, boo
     return zone_src.dimension(zone_src.read_zones(spark, zones_path))
 
 
-def cluster_for_write(rows: DataFrame, time_buckets: int | None = None) -> DataFrame:
-    """Route Silver rows to write tasks by (year, month, slice of the month), sorted by pickup.
-
-    Each month is cut into ``time_buckets`` equal slices of pickup time
-    (default: the shuffle partition count divided by six months, at least
-    one), so a large month spreads over many tasks without a sampling pass,
-    each task writes few partition directories, and every file covers a
-    narrow pickup-time range with tight min/max statistics.
+def cluster_for_write(rows: DataFrame) -> DataFrame:
+    """Route Silver rows to write tasks by pickup day, sorted by pickup.
+
+    Adaptive execution splits busy days over as many tasks as their bytes need
+    and joins small ones, so the number of files follows the data and every
+    file covers few days, with tight min/max statistics.
     """
-    spark = rows.sparkSession
-    if time_buckets is None:
-        shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        time_buckets = max(1, -(-shuffle // 6))
-    pickup = rules.PICKUP
-    into_month = f"(unix_date(to_date({pickup})) - unix_date(trunc(to_date({pickup}), 'MM'))) * 86400 " \
-                 f"+ hour({pickup}) * 3600 + minute({pickup}) * 60 + second({pickup})"
-    bucket = F.expr(f"CAST(floor(({into_month}) / (31D * 86400) * {time_buckets}) AS INT)")
-    parts = [F.col(c) for c in schemas.SILVER_PARTITIONS]
-    return rows.repartition(*parts, bucket).sortWithinPartitions(*parts, F.col(pickup))
+    parts = schemas.SILVER_PARTITIONS
+    keyed = rows.withColumn("__day", F.to_date(rules.PICKUP))
+    return keyed.hint("rebalance", *parts, "__day").sortWithinPartitions(*parts, rules.PICKUP).drop("__day")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +54,6 @@ def build_silver(
     table_name: str = "silver",
     silver_rules: rules.SilverRules | None = None,
     quarantine: bool = True,
-    time_buckets: int | None = None,
 ) -> SilverBuild:
     """Validate, type, derive and enrich Bronze into a new partitioned Silver snapshot.
 
@@ -74,7 +64,7 @@ def build_silver(
     silver_rules = rules.SilverRules() if silver_rules is None else silver_rules
     zones, small = load_dimension(spark, zones_path)
     rows = silver.build_silver(bronze, zones, silver_rules, small)
-    rows = cluster_for_write(rows, time_buckets)
+    rows = cluster_for_write(rows)
     path = storage.write_snapshot(rows, silver_root, partition_by=schemas.SILVER_PARTITIONS)
     full = storage.publish(spark, table_name, path, partitioned=True)
     quarantine_path = None

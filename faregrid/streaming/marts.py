@@ -12,48 +12,42 @@ Every query is a Structured Streaming query with a checkpoint and an
   the same rows.
 * Deduplication keeps the first arrival of each trip in the state store.
 
-The Bronze stream reads the batch directories of the incremental ingestion
-and keeps only rows from the committed attempt of each micro-batch.
+The Bronze stream reads the batch directories of the incremental ingestion.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid import schemas
 from faregrid.functions import measures, rules, timeparts
 from faregrid.operators import gold, silver
-from faregrid.plans import bronze as bronze_plan
 from faregrid.sources import storage
 from faregrid.sources import zones as zone_src
 
 PICKUP = rules.PICKUP
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 # --------------------------------------------------------------------------- sources
 
 
 def bronze_stream(spark: SparkSession, epoch: str, max_files: int = 256) -> DataFrame:
-    """The rows of a Bronze ingestion epoch as a stream (committed attempts only).
+    """The rows of a Bronze ingestion epoch as a stream.
 
-    The committed attempts are listed when the query starts; run it after
-    the ingestion that fills the epoch (one writer at a time), as the
-    ``availableNow`` trigger does.
+    Ingestion may go on meanwhile: its batches appear in the epoch only once
+    they are complete, each one time.
     """
-    chosen = [d.rstrip("/") for d in bronze_plan.committed_batches(spark, epoch)]
-    committed = spark.createDataFrame([(storage.qualify(spark, d),) for d in chosen], "__dir string")
-    rows = (
+    return (
         spark.readStream.format("parquet")
         .schema(schemas.struct_of(schemas.BRONZE_STREAM))
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", max_files)
         .load(epoch)
-        .withColumn("__dir", F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", ""))
     )
-    return rows.join(F.broadcast(committed), "__dir", "left_semi").drop("__dir")
 
 
 def silver_from_bronze_stream(bronze: DataFrame, zones: DataFrame, broadcastable: bool = True) -> DataFrame:
@@ -229,18 +223,28 @@ def _normalized_keys(cols: list[str]) -> list[str]:
 
 
 def stream_dedup(bronze: DataFrame, out_path: str, checkpoint: str, cols: list[str] | None = None) -> None:
-    """Pass on the first arrival of each distinct trip; state covers the whole stream."""
+    """Pass on the first arrival of each distinct trip.
+
+    State covers the whole stream, so it is kept in RocksDB on the executors'
+    disks and in the checkpoint, not in their memory.
+    """
     cols = schemas.BUSINESS_COLUMNS if cols is None else cols
     keyed = bronze.selectExpr(*cols, "_source_file", *_normalized_keys(cols))
     firsts = keyed.dropDuplicates([f"__k_{c}" for c in cols]).select(*cols, "_source_file")
-    query = (
-        firsts.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(out_path)
-    )
-    query.awaitTermination()
+    conf = bronze.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            firsts.writeStream.format("parquet")
+            .option("checkpointLocation", checkpoint)
+            .outputMode("append")
+            .trigger(availableNow=True)
+            .start(out_path)
+        )
+        query.awaitTermination()
+    finally:
+        conf.unset(STATE_STORE) if before is None else conf.set(STATE_STORE, before)
 
 
 def stream_late_arrivals(
@@ -261,10 +265,11 @@ def stream_late_arrivals(
         dirs = [d for d in storage.list_dirs(spark, out_root) if storage.committed(spark, d)]
         if any(d.rsplit("/", 1)[-1].startswith(prefix) for d in dirs):
             return
-        earlier = [d for d in dirs if int(d.rsplit("/", 1)[-1].split("-")[1]) < batch_id]
+        # The marker of the last batch covers all before it.
+        earlier = [d for d in dirs if int(d.rsplit("/", 1)[-1].split("-")[1]) < batch_id][-1:]
         newest = None
         if earlier:
-            newest = spark.read.parquet(*earlier).agg(F.max("max_pickup_seen").alias("m")).collect()[0].m
+            newest = spark.read.parquet(*earlier).filter("NOT late").agg(F.max("max_pickup_seen").alias("m")).collect()[0].m
         batch_max = batch.agg(F.max(PICKUP).alias("m")).collect()[0].m
         top = max([t for t in (newest, batch_max) if t is not None], default=None)
         wm = "CAST(NULL AS TIMESTAMP_NTZ)" if newest is None else f"TIMESTAMP_NTZ'{newest}' - {delay}"
@@ -299,11 +304,3 @@ def read_late_arrivals(spark: SparkSession, out_root: str) -> DataFrame:
             f"({timeparts.wall_seconds_sql('watermark')} - {timeparts.wall_seconds_sql(PICKUP)}) / 60D"
         ).alias("minutes_behind"),
     )
-
-
-def read_batches(spark: SparkSession, root: str) -> DataFrame | None:
-    dirs = [d for d in storage.list_dirs(spark, root) if storage.committed(spark, d)]
-    return spark.read.parquet(*dirs) if dirs else None
-
-
-StreamJob = Callable[[DataFrame, str, str], None]

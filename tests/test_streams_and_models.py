@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from compare import multiset
-from landing_files import landing_dir, write_main
+from landing_files import landing_dir, write_early, write_main
+from pyspark.ml import PipelineModel
 
 from faregrid import jobs, schemas
 from faregrid.operators import gold, models, silver
@@ -52,6 +53,34 @@ def test_stream_restart_with_late_file(spark, workdir):
     assert multiset(daily, 12) == multiset(gold.daily_revenue(expected_silver).collect(), 12)
 
 
+def test_batches_that_arrive_after_a_stream_is_defined_are_kept(spark, workdir):
+    land, root = os.path.join(workdir, "landing"), os.path.join(workdir, "run")
+    landing_dir(land)
+    epoch = ingest.ingest_incremental(spark, land, f"{root}/bronze", table_name="bronze_s2").epoch
+    stream = marts.bronze_stream(spark, epoch)
+    write_main(os.path.join(land, "more.parquet"), n=3, start=2)
+    ingest.ingest_incremental(spark, land, f"{root}/bronze", table_name="bronze_s2")
+    for _ in range(2):
+        stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/ck").trigger(
+            availableNow=True).start(f"{root}/out").awaitTermination()
+    bronze = bronze_plan.read_bronze(spark, f"{root}/bronze").select(*schemas.BUSINESS_COLUMNS)
+    got = spark.read.parquet(f"{root}/out").select(*schemas.BUSINESS_COLUMNS)
+    assert multiset(got.collect()) == multiset(bronze.collect())
+    assert spark.table(storage.qualified("bronze_s2")).count() == bronze.count()
+
+
+def test_only_the_late_delivery_is_flagged(spark, workdir):
+    land, root = os.path.join(workdir, "landing"), os.path.join(workdir, "run")
+    os.makedirs(land)
+    write_main(os.path.join(land, "feb.parquet"), n=4)
+    ingest.ingest_incremental(spark, land, f"{root}/bronze", table_name="bronze_s3")
+    write_early(os.path.join(land, "jan.parquet"), n=3)
+    epoch = ingest.ingest_incremental(spark, land, f"{root}/bronze", table_name="bronze_s3").epoch
+    marts.stream_late_arrivals(marts.bronze_stream(spark, epoch, max_files=1), f"{root}/late", f"{root}/ck")
+    late = marts.read_late_arrivals(spark, f"{root}/late").collect()
+    assert [r._source_file.rsplit("/", 1)[-1] for r in late] == ["jan.parquet"] * 3
+
+
 def test_stream_quality_and_dedup(spark, sf0001):
     quality_rows = {r._source_file.rsplit("/", 1)[-1]: r for r in jobs.stream_delivery_quality(spark, sf0001).collect()}
     bronze = deliveries.conformed(spark, sf0001, tag=True)
@@ -77,6 +106,10 @@ def test_models_beat_baselines(spark, sf001, workdir):
     assert fare.train_rows > 0 and fare.test_rows > 0 and fare.mae <= 0.5 * fare.baseline_mae
     tip = models.tip_model(silver_rows, os.path.join(workdir, "tip")).first()
     assert tip.log_loss < tip.baseline_log_loss
+    # The stored models score new trips by themselves.
+    for name, features in (("fare", models.fare_features), ("tip", models.tip_features)):
+        new = features(silver_rows).drop("label").limit(5)
+        assert PipelineModel.load(os.path.join(workdir, name)).transform(new).filter("prediction IS NOT NULL").count() == 5
     clusters = jobs.zone_demand_clusters(spark, sf001).collect()
     assert len({r.pulocationid for r in clusters}) == len(clusters) and clusters
 
