@@ -23,6 +23,18 @@ def wall_seconds_sql(ts: str) -> str:
     )
 
 
+def wall_micros_sql(ts: str) -> str:
+    """Microseconds since 1970-01-01 00:00:00 of the wall-clock time."""
+    return f"({wall_seconds_sql(ts)} * 1000000 + CAST(extract(SECOND FROM {ts}) % 1 * 1000000 AS BIGINT))"
+
+
+def from_wall_micros_sql(micros: str) -> str:
+    """The ``timestamp_ntz`` that :func:`wall_micros_sql` turns into ``micros``."""
+    seconds = f"CAST({micros} % 86400000000 / 1000000BD AS DECIMAL(18,6))"
+    days = f"CAST({micros} DIV 86400000000 AS INT)"
+    return f"(TIMESTAMP_NTZ'1970-01-01 00:00:00' + make_dt_interval({days}, 0, 0, {seconds}))"
+
+
 def duration_minutes_sql(start: str, end: str) -> str:
     """Minutes between two timestamps, from whole seconds, as a double."""
     return f"(({wall_seconds_sql(end)} - {wall_seconds_sql(start)}) / 60D)"

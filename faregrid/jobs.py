@@ -382,6 +382,45 @@ def implausible_speed_trips(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.implausible_speed_trips(silver_rows(spark, folder))
 
 
+def trips_in_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The most taxis busy at once per pickup borough and hour."""
+    from faregrid.operators import demand
+
+    return demand.trips_in_progress(silver_rows(spark, folder))
+
+
+def zone_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-day forecasts of each zone's pickups over June, beside what happened."""
+    from faregrid.operators import demand
+
+    return demand.zone_demand_forecast(silver_rows(spark, folder), zone_lookup(spark, folder)[0])
+
+
+def charge_gap_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery, the gaps between trips' totals and the sums of their charges."""
+    from faregrid.operators import feeds
+
+    return feeds.charge_gap_profile(deliveries.conformed(spark, folder, tag=True))
+
+
+def vendor_feed_latency(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery and vendor, the hours from pickup to landing."""
+    from faregrid.operators import feeds
+
+    landings = spark.read.parquet(deliveries.table_path(folder, "trip_landings"))
+    return feeds.vendor_feed_latency(deliveries.conformed(spark, folder, tag=True), landings)
+
+
+def zone_dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the periods of unchanged zone names, and give Silver the names valid at pickup."""
+    from faregrid.operators import zone_history
+
+    root = storage.run_root(spark, "zone_dimension_history")
+    versions = spark.read.parquet(deliveries.table_path(folder, "zone_lookup_versions"))
+    periods = spark.read.parquet(storage.write_snapshot(zone_history.name_periods(versions), f"{root}/zone_history"))
+    return zone_history.with_names_at_pickup(silver_rows(spark, folder), periods, periods.count() <= zone_src.BROADCAST_MAX_ROWS)
+
+
 # --------------------------------------------------------------------------- layout
 
 
@@ -534,6 +573,35 @@ def late_delivery_partition_refresh(spark: SparkSession, folder: str) -> DataFra
     return table.select(*silver.silver_columns(table))
 
 
+def stale_mart_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts built before a late delivery reached Silver, compared with what Silver holds since."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "stale_mart_check")
+    zones = deliveries.zones_path(folder)
+    first = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_first", EARLY_FILES)
+    build = silver_plan.build_silver(spark, spark.read.parquet(first.path), zones, f"{root}/silver", "silver_checked",
+                                     quarantine=False)
+    marts = gold_plan.build_gold(spark, silver_plan.read_silver(spark, build.path), f"{root}/gold", publish=False).paths
+    late = bronze_plan.read_landing(spark, folder, LATE_FILES)
+    refresh.late_delivery_partition_refresh(spark, "silver_checked", f"{root}/silver", late, zones, "yellow_trips_late")
+    return gold_plan.stale_marts(spark, spark.table(storage.qualified("silver_checked")), marts)
+
+
+def delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
+    """All layers from every delivery, then the late one taken back out; the daily revenue that is left."""
+    from faregrid.plans import refresh
+
+    root = storage.run_root(spark, "delivery_withdrawal")
+    bronze = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_withdrawn", TRIP_FILES)
+    build = silver_plan.build_silver(spark, spark.read.parquet(bronze.path), deliveries.zones_path(folder), f"{root}/silver",
+                                     "silver_withdrawn", quarantine=False)
+    gold_plan.build_gold(spark, silver_plan.read_silver(spark, build.path), f"{root}/gold", publish=False)
+    for _ in range(2):
+        refresh.withdraw_delivery(spark, f"{root}/bronze", "silver_withdrawn", f"{root}/silver", f"{root}/gold", LATE_FILES)
+    return storage.read_current(spark, f"{root}/gold/daily_revenue").orderBy(*gold_plan.mart_order("daily_revenue"))
+
+
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue from the first three deliveries, then only the days the late one touches recomputed."""
     from faregrid.plans import refresh

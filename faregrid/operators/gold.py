@@ -174,6 +174,14 @@ MARTS = {
     "payment_analysis": payment_analysis,
 }
 
+# What identifies a row of each mart; the other columns are its measures.
+MART_KEYS = {
+    "daily_revenue": ["trip_date", "pickup_borough"],
+    "hourly_demand": ["pickup_hour", "day_of_week", "pickup_borough"],
+    "zone_performance": ["pickup_zone", "pickup_borough"],
+    "payment_analysis": ["pickup_borough", "pickup_month", "payment_label"],
+}
+
 
 # --------------------------------------------------------------------------- reports
 

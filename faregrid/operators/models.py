@@ -23,6 +23,8 @@ from faregrid.operators import order_stats
 
 TRAIN_MONTHS = (1, 2, 3, 4, 5)
 TEST_MONTHS = (6,)
+# Most rows that the fare model learns from.
+MAX_TRAINING_ROWS = 5_000_000
 
 FARE_FEATURES = [
     "trip_distance",
@@ -58,30 +60,39 @@ def fare_features(silver: DataFrame) -> DataFrame:
     )
 
 
-def fare_model(silver: DataFrame, model_path: str, max_iter: int = 40, max_depth: int = 6, seed: int = 7) -> DataFrame:
+def fare_model(
+    silver: DataFrame, model_path: str, max_iter: int = 40, max_depth: int = 6, seed: int = 7, max_rows: int = MAX_TRAINING_ROWS
+) -> DataFrame:
     """Train a gradient-boosted fare model on January-May, score June from the stored model.
 
     The baseline predicts each test fare as the lower median training fare of
     its rate code (of all training rows for an unseen or NULL rate code);
-    both medians are exact and computed without gathering a group.
+    both medians are exact and computed without gathering a group.  The model
+    learns from about ``max_rows`` training rows, chosen by their hash, if there
+    are more; medians and errors cover all rows.
     """
     rows = fare_features(silver)
     train, test = _split(rows)
+    train_rows = train.count()
+    share = min(1.0, max_rows / max(1, train_rows))
+    sample = train.where(F.pmod(F.xxhash64(*train.columns), F.lit(1 << 30)) < share * (1 << 30))
     assembler = VectorAssembler(inputCols=FARE_FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth,
                        lossType="absolute", seed=seed, maxBins=64)
-    Pipeline(stages=[assembler, gbt]).fit(train).save(model_path)
+    Pipeline(stages=[assembler, gbt]).fit(sample).save(model_path)
     scored = PipelineModel.load(model_path).transform(test).select("ratecodeid", "label", "prediction")
 
     by_code = order_stats.lower_median(train.select("ratecodeid", "label"), ["ratecodeid"], "label")
     overall_rows = order_stats.lower_median(train.select("label"), [], "label").collect()
     overall = overall_rows[0].kth if overall_rows else None
     known = by_code.filter(F.col("ratecodeid").isNotNull()).withColumnRenamed("kth", "code_median")
+    # Most trips share one rate code, so the medians go to the trips while there are few.
+    known = F.broadcast(known) if known.count() <= order_stats.BROADCAST_GROUPS else known
     base = scored.join(known, "ratecodeid", "left").select(
         "label", "prediction", F.coalesce(F.col("code_median"), F.lit(overall).cast("double")).alias("baseline")
     )
     return base.agg(
-        F.lit(train.count()).cast("bigint").alias("train_rows"),
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col("label") - F.col("prediction"))).alias("mae"),
         F.avg(F.abs(F.col("label") - F.col("baseline"))).alias("baseline_mae"),

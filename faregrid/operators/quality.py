@@ -392,6 +392,20 @@ def route_parity(batch: DataFrame, stream: DataFrame, cols: list[str] | None = N
     ).selectExpr("*", "only_in_batch = 0 AND only_in_stream = 0 AS equal")
 
 
+def stale_groups(name: str, stored: DataFrame, current: DataFrame, keys: list[str]) -> DataFrame:
+    """How a stored mart differs from the one that Silver would give now, in groups; NULL equals NULL, NaN equals NaN."""
+    measures_ = [c for c in current.columns if c not in keys]
+    side = lambda df, old: df.select(*keys, F.lit(old).alias("old"), F.struct(*measures_).alias("measures"))
+    groups = side(stored, True).union(side(current, False)).groupBy(*keys).agg(
+        F.max(F.when(F.col("old"), F.col("measures"))).alias("was"), F.max(F.when(~F.col("old"), F.col("measures"))).alias("now")
+    )
+    counts = groups.selectExpr(
+        "count(was) AS stored_groups", "count(now) AS current_groups", "count_if(was IS NULL) AS missing",
+        "count_if(now IS NULL) AS obsolete", "count_if(was IS NOT NULL AND now IS NOT NULL AND NOT was <=> now) AS changed",
+    )
+    return counts.selectExpr(f"'{name}' AS mart", "*", "missing + obsolete + changed > 0 AS stale")
+
+
 # --------------------------------------------------------------------------- DuckDB statements
 
 _BRONZE = duck.CONFORMED_TRIPS

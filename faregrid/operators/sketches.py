@@ -70,10 +70,10 @@ def fare_anomalies(silver: DataFrame, threshold: float = 10.0, final_candidates:
         "pickup_month", "fare_amount", "trip_distance", "fare_amount / trip_distance AS fare_per_mile",
     )
     med = order_stats.lower_median(rows, keys, "fare_per_mile", **kw).withColumnRenamed("kth", "group_median")
-    with_med = order_stats._join_keys(rows, med, keys)
+    with_med = order_stats.join_keys(rows, med, keys)
     dev = with_med.selectExpr(*keys, "abs(fare_per_mile - group_median) AS dev")
     mad = order_stats.lower_median(dev, keys, "dev", **kw).withColumnRenamed("kth", "group_mad")
-    scored = order_stats._join_keys(with_med, mad, keys)
+    scored = order_stats.join_keys(with_med, mad, keys)
     flagged = scored.filter(
         f"(group_mad = 0 AND fare_per_mile != group_median) "
         f"OR (group_mad > 0 AND abs(fare_per_mile - group_median) > {threshold} * group_mad)"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.operators import gold
+from faregrid.operators import conform, gold, quality
 from faregrid.sources import storage
 
 
@@ -77,3 +77,12 @@ def reports(spark: SparkSession, mart_paths: dict[str, str]) -> dict[str, DataFr
     for name, (source, report) in gold.REPORTS.items():
         out[name] = report(spark.read.parquet(mart_paths[source]))
     return out
+
+
+def stale_marts(spark: SparkSession, silver: DataFrame, mart_paths: dict[str, str]) -> DataFrame:
+    """One row per stored mart: the groups in which it differs from a mart built from ``silver`` now."""
+    checks = [
+        quality.stale_groups(name, spark.read.parquet(path), gold.MARTS[name](silver), gold.MART_KEYS[name])
+        for name, path in mart_paths.items()
+    ]
+    return conform.union_by_name(checks)

@@ -32,28 +32,22 @@ def read_zones_parquet(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_zones_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
-    """Zone rows from the quoted CSV with a header.
+def read_zones_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Zone rows from the quoted CSV with a header, with every text as it is in the file.
 
-    By default the schema is declared, which avoids the extra pass that type
-    inference costs; ``infer=True`` infers it and casts to the declared types.
+    An empty field without quotes is NULL, one in quotes is an empty text.  Ids are
+    read as text, so that one which is no whole number becomes NULL and
+    :func:`dimension` refuses it, rather than being cut to a number.
     """
-    reader = spark.read.option("header", "true").option("quote", '"').option("escape", '"')
-    if infer:
-        raw = reader.option("inferSchema", "true").csv(path)
-        cols = {c.lower(): c for c in raw.columns}
-        return raw.select(
-            F.col(cols["locationid"]).cast("int").alias("location_id"),
-            F.col(cols["borough"]).alias("borough"),
-            F.col(cols["zone"]).alias("zone"),
-            F.col(cols["service_zone"]).alias("service_zone"),
-        )
-    return (
-        reader.schema("LocationID int, Borough string, Zone string, service_zone string")
-        .option("enforceSchema", "false")
+    raw = (
+        spark.read.schema("LocationID string, Borough string, Zone string, service_zone string")
+        .options(header=True, enforceSchema=False, multiLine=True, quote='"', escape='"', mode="FAILFAST")
+        # No text holds this, so no text is taken for NULL, the empty one included.
+        .option("nullValue", "\x01null")
         .csv(path)
-        .toDF("location_id", "borough", "zone", "service_zone")
     )
+    number = F.when(F.col("LocationID").rlike("^[+-]?[0-9]+$"), F.expr("try_cast(LocationID AS INT)"))
+    return raw.select(number.alias("location_id"), F.col("Borough").alias("borough"), F.col("Zone").alias("zone"), "service_zone")
 
 
 def read_zones(spark: SparkSession, path: str) -> DataFrame:

@@ -37,6 +37,10 @@ def test_compaction_and_zorder_keep_rows(spark, sf0001, workdir):
     for sizes in per_part.values():
         if sum(sizes) >= target:
             assert sum(s < target / 2 for s in sizes) <= 1
+    # Files of a partition follow each other in time.
+    spans = layout.file_ranges(spark, compacted, ["tpep_pickup_datetime"]).orderBy("min_tpep_pickup_datetime").collect()
+    assert len(spans) > len(per_part)
+    assert all(a.max_tpep_pickup_datetime <= b.min_tpep_pickup_datetime for a, b in zip(spans, spans[1:]))
     clustered = layout_plan.zorder_cluster(spark, build.path, target_bytes=target)
     assert multiset(silver_plan.read_silver(spark, clustered).collect()) == expected
     assert {(f.pickup_year, f.pickup_month) for f in layout.data_files(spark, clustered).collect()} == set(per_part)
@@ -188,3 +192,19 @@ def test_late_refresh_leaves_other_months_alone(spark, workdir):
     clustered = layout_plan.zorder_cluster(spark, compacted, table_name="silver_r2")
     assert spark.table(table).count() == spark.read.parquet(clustered).count() == rows
     assert refresh.late_delivery_partition_refresh(spark, "silver_r2", f"{workdir}/s", late, zones_path, "feb_late").skipped
+
+
+def test_clustering_lets_filters_skip_files(spark, sf001, workdir):
+    build = _silver(spark, sf001, workdir)
+    before = layout_plan.compact_table(spark, build.path, target_bytes=16 * 1024)
+    after = layout_plan.zorder_cluster(spark, build.path, target_bytes=16 * 1024)
+    got = {r.phase: r for r in layout_plan.clustering_effectiveness(spark, before, after).collect()}
+    assert set(got) == {"before", "after"}
+    assert all(0 < r.files_for_both <= min(r.files_for_week, r.files_for_borough) <= r.data_files for r in got.values())
+    assert got["after"].files_for_borough < got["before"].files_for_borough
+    assert got["after"].files_for_both < got["after"].data_files / 4
+
+
+def test_gold_build_counts_every_mart(spark, sf0001):
+    counts = {r.table_name: r.row_count for r in jobs.gold_build(spark, sf0001).collect()}
+    assert counts == {name: build(jobs.silver_rows(spark, sf0001)).count() for name, build in gold.MARTS.items()}

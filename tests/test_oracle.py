@@ -6,7 +6,7 @@ import pytest
 from compare import assert_same
 
 from faregrid import jobs
-from faregrid.operators import analytics, deliveries, gold, quality, sketches
+from faregrid.operators import analytics, deliveries, demand, feeds, gold, quality, sketches
 
 CASES = {
     "daily_revenue": gold.DAILY_REVENUE_SQL,
@@ -47,6 +47,8 @@ CASES = {
     "partition_listing": quality.PARTITION_LISTING_SQL,
     "bronze_quarantine_summary": quality.QUARANTINE_SUMMARY_SQL,
     "zone_revenue_share": analytics.ZONE_REVENUE_SHARE_SQL,
+    "trips_in_progress": demand.TRIPS_IN_PROGRESS_SQL,
+    "charge_gap_profile": feeds.CHARGE_GAP_PROFILE_SQL,
 }
 
 # Exact results compare to 12 digits; means of unrounded doubles to 9.
@@ -60,7 +62,8 @@ def test_odd_tables(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["daily_revenue", "hourly_demand", "payment_analysis", "zone_pair_flows",
-                                  "fare_anomalies", "silver_exact_dedup", "cleaning_funnel", "strict_funnel"])
+                                  "fare_anomalies", "silver_exact_dedup", "cleaning_funnel", "strict_funnel", "trips_in_progress",
+                                  "charge_gap_profile"])
 def test_sf001_tables(spark, sf001, name):
     assert_same(getattr(jobs, name)(spark, sf001), sf001, CASES[name], digits=12)
 

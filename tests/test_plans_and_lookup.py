@@ -58,8 +58,15 @@ def test_lookup_csv_with_quotes_and_crlf(spark, workdir):
         (1, "North", "Pier, East", "Yellow"),
         (2, "Unknown", "N/A", None),
     ]
-    inferred = zone_src.read_zones_csv(spark, path, infer=True).collect()
-    assert inferred[0].location_id == 1
+
+
+@pytest.mark.parametrize("bad", ["1.5", "", "seven", "1"])
+def test_lookup_csv_refuses_bad_ids(spark, workdir, bad):
+    path = os.path.join(workdir, "zones.csv")
+    with open(path, "w") as fh:
+        fh.write(f'LocationID,Borough,Zone,service_zone\n1,"North","Pier","Yellow"\n{bad},"South","Hill",\n')
+    with pytest.raises(zone_src.ZoneLookupError):
+        zone_src.dimension(zone_src.read_zones(spark, path))
 
 
 def test_lookup_with_repeated_id_fails(spark):
