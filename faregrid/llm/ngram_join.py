@@ -16,8 +16,8 @@ n-grams:
   passages that very many documents share cost next to nothing.
 
 Sets that share a used subset form candidate groups.  These are cut into blocks
-of bounded size, and every two blocks whose sizes allow links are compared
-exactly.  Only the links that connect a block leave it, never all pairs.
+of bounded size, and in every two blocks the sets that have a common subset
+across them are compared exactly.  Only the links that connect a block leave it, never all pairs.
 """
 
 from __future__ import annotations
@@ -168,8 +168,8 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def candidate_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(key, component): sets that may have links, by the group in which these can be."""
+def candidates(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Sets that may have links: (key, component), the group in which these can be, and (subset, key), what they share."""
     same = Window.partitionBy("subset")
     shared = map_batches(docs.select("text"), _subsets(n, percent), "subset long, key long, band short, spare int, own byte")
     shared = shared.withColumns({"first": F.min("key").over(same), "last": F.max("key").over(same), "owners": F.sum("own").over(same)})
@@ -178,8 +178,25 @@ def candidate_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     used = shared.withColumn("rank", F.row_number().over(frequent)).where("rank > spare").select("subset", "key")
     centre = used.groupBy("subset").agg(F.min("key").alias("b"))
     members = used.union(shared.where("own = 1").select("subset", "key"))
-    edges = members.join(centre, "subset").select(F.col("key").alias("a"), "b")
-    return components(edges, "candidate-groups").withColumnRenamed("node", "key")
+    members = stored(members.distinct().join(centre, "subset"), "candidate-subsets")
+    edges = members.select(F.col("key").alias("a"), "b")
+    return components(edges, "candidate-groups").withColumnRenamed("node", "key"), members.select("subset", "key")
+
+
+def comparisons(members: DataFrame, subsets: DataFrame, percent: int) -> DataFrame:
+    """(first_id, task): which sets meet in which comparison of two blocks.
+
+    A group that fits in one block is compared there.  In a larger one a set goes
+    only to blocks that hold a set of fitting size with a common subset, so groups
+    that chance matches have chained together don't meet as a whole.
+    """
+    task = lambda a, b: F.xxhash64("component", F.least(a, b), F.greatest(a, b)).alias("task")
+    large = members.groupBy("component").agg(F.min("block").alias("a"), F.max("block").alias("b")).where("a < b").select("component")
+    placed = subsets.join(members.join(large, "component"), "key").select("subset", "component", "block", "size", "first_id")
+    holders = placed.groupBy("subset", F.col("block").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
+    meet = placed.join(holders, "subset").where(f"100 * high >= {percent} * size and 100 * size >= {percent} * low")
+    alone = members.join(large, "component", "left_anti").select("first_id", task("block", "block"))
+    return alone.union(meet.select("first_id", task("block", "other")).distinct())
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -196,13 +213,11 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     sets = stored(map_batches(docs.withColumn("row", F.xxhash64("text")), _sets(n), "doc_id long, row long, n_shingles long, key long"), "gram-sets")
     first = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
     running = Window.partitionBy("component").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
-    members = first.where("first_id is not null").join(candidate_groups(docs, n, percent), "key")
+    groups_of, subsets = candidates(docs, n, percent)
+    members = first.where("first_id is not null").join(groups_of, "key")
     members = stored(members.withColumn("block", F.floor(F.sum("size").over(running) / BLOCK_NGRAMS)), "candidate-blocks")
-    blocks = members.groupBy("component", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    other = blocks.select("component", F.col("block").alias("later"), F.col("low").alias("later_low"))
-    pairs = blocks.join(other, "component").where(F.expr(f"block <= later and 100 * high >= {percent} * later_low"))
-    pairs = pairs.select("component", F.explode(F.array_distinct(F.array("block", "later"))).alias("block"), F.xxhash64("component", "block", "later").alias("task"))
-    texts = docs.join(members.select("component", "block", F.col("first_id").alias("doc_id")), "doc_id").join(pairs, ["component", "block"])
+    tasks = stored(comparisons(members, subsets, percent), "comparisons")
+    texts = docs.join(tasks.withColumnRenamed("first_id", "doc_id"), "doc_id")
     texts = texts.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
     links = components(map_batches(texts, _links(n, percent), "a long, b long"), "links").withColumnRenamed("node", "first_id")
     named = first.join(links, "first_id", "left").select("key", F.coalesce("component", "first_id").alias("component_id"))
