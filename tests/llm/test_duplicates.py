@@ -41,6 +41,13 @@ def test_similar_documents_are_those_of_all_pairs(documents):
     assert sorted(map(str, map(tuple, found))) == sorted(str((rows[i][0], len(sets[i]), least[group[i]])) for i in range(len(rows)))
 
 
+def test_groups_over_many_blocks_stay_whole(documents, monkeypatch):
+    groups = lambda: sorted(map(str, ngram_join.similar_documents(documents(*made_up(2)), n=3, percent=70).collect()))
+    whole = groups()
+    monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 100)
+    assert groups() == whole
+
+
 def test_segments_leave_no_similar_pair_out():
     rng = random.Random(5)
     bands = ngram_join.Bands(80)
