@@ -1,8 +1,9 @@
 """A quality classifier for documents that learns from weak labels.
 
 Labellers are simple rules that overlap: symbols between the words, words in
-capitals, repeated phrases, repeated lines, insults, and word beginnings that are
-typical of rows marked as toxic.  None is right on its own.  Expectation
+capitals, repeated phrases, repeated lines, and passages full of insults.  Which
+words insult, in any language, is learned from rows marked as toxic; a single one in
+a long text is no cause for rejection.  None is right on its own.  Expectation
 maximisation over all documents estimates how often each fires on good and on bad
 ones, from nothing but which labellers fire together.  The posteriors that follow
 are the labels of a linear scorer over hashed words and the labellers' findings.
@@ -13,6 +14,7 @@ scorer learns from a sample of bounded size, in equal parts good and bad.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,17 +28,22 @@ from faregrid.llm.common import documents, map_batches, ngrams, stored, word_has
 SAMPLE = 4000
 #: Most marked rows from which typical word beginnings are taken.
 MARKED = 20_000
+#: An insulting passage has at least one insult in so many words; a passage has PASSAGE words, or is the whole of a shorter text.
+INSULT_EVERY, PASSAGE = 50, 100
+#: How many times as often toxic texts use an insult as others do.
+TYPICAL = 20
 #: Greatest share of fit documents on which a labeller is taken to fire.
 FALSE_ALARMS = 0.005
 #: Size of the scorer's hashed vocabulary.
 WORDS = 1 << 16
 
+#: What counts as an insult where no marked rows teach any.
 INSULTS = frozenset(b"clown disgusting dumb fool idiot jerk loser moron pathetic pig scum stupid trash ugly vermin worthless".split())
 _SYMBOLS = b"#$%&*|!^~<>{}@"
 _CAPITALS, _SMALL = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
 _NO_LETTER = bytes(x if x >= 128 or chr(x).isalpha() else 32 for x in range(256))
 #: Kinds of unfit documents, each by the labellers that look for it.
-KINDS = {"symbols": ("symbols", "capitals"), "repeats": ("phrases", "lines"), "insults": ("insults", "beginnings")}
+KINDS = {"symbols": ("symbols", "capitals"), "repeats": ("phrases", "lines"), "insults": ("insults",)}
 LABELLERS = tuple(x for kind in KINDS.values() for x in kind)
 
 
@@ -44,9 +51,20 @@ def words_of(text: bytes) -> list[bytes]:
     return text.translate(_NO_LETTER).split()
 
 
-def beginnings(words: set[bytes]) -> set[bytes]:
-    """The first bytes of words, in the two lengths that tell most."""
-    return {w[:6] for w in words} | {w[:9] for w in words}
+def beginnings(word: bytes) -> set[bytes]:
+    """The first bytes of a word, in the two lengths that tell most."""
+    return {word[:6], word[:9]}
+
+
+def insulting(words: list[bytes], typical: frozenset[bytes]) -> bool:
+    """Whether insults make up enough of any passage."""
+    insults = {w for w in set(words) if w[:6] in typical or w[:9] in typical}
+    if not insults:
+        return False
+    places = np.array([i for i, w in enumerate(words) if w in insults])
+    size = min(PASSAGE, len(words))
+    least = -(-size // INSULT_EVERY)
+    return bool((places[least - 1 :] - places[: max(0, len(places) - least + 1)] < size).any())
 
 
 def _distinct(x: np.ndarray) -> np.ndarray:
@@ -62,15 +80,14 @@ class Document:
         given, lines = text.encode(), text.split("\n")
         count = lambda letters: len(given) - len(given.translate(None, letters))
         words = words_of(text.lower().encode())
-        distinct, hashes = set(words), word_hashes(words)
+        hashes = word_hashes(words)
         self.hashes, phrases, capitals = _distinct(hashes), ngrams(hashes, 3), count(_CAPITALS)
         self.votes = (
             count(_SYMBOLS) > 0.4 * len(words) + 2,
             capitals > 0.4 * (capitals + count(_SMALL)) + 5,
             len(phrases) > 10 and len(_distinct(phrases)) < 0.7 * len(phrases),
             len(lines) > 3 and len(set(lines)) < 0.6 * len(lines),
-            not INSULTS.isdisjoint(distinct),
-            bool(typical) and not typical.isdisjoint(beginnings(distinct)),
+            insulting(words, typical),
         )
 
     @property
@@ -85,20 +102,35 @@ class Document:
 
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each beginning; the empty one counts all words."""
     for batch in batches:
-        found = [sorted(beginnings(set(words_of((x or "").lower().encode())))) for x in batch.column("text").to_pylist()]
+        found = []
+        for text in batch.column("text").to_pylist():
+            words = words_of((text or "").lower().encode())
+            times = Counter({b"": len(words)})
+            for word, n in Counter(words).items():
+                times.update(dict.fromkeys(beginnings(word), n))
+            found.append(times)
         rows = pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found]), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array([w for x in found for w in x], pa.binary()), batch.column("toxic").take(rows)], ["beginning", "toxic"])
+        yield pa.RecordBatch.from_arrays([pa.array([w for x in found for w in x], pa.binary()), pa.array([n for x in found for n in x.values()], pa.int64()), batch.column("toxic").take(rows)], ["beginning", "times", "toxic"])
 
 
 def typical_beginnings(docs: DataFrame, marks: DataFrame) -> frozenset[bytes]:
-    """Word beginnings that rows marked toxic have and others hardly ever; from at most about ``MARKED`` distinct texts."""
+    """Beginnings of words that rows marked toxic use far more often than others; from at most about ``MARKED`` marked rows.
+
+    Rates count, not mere presence, so an insult that many clean texts mention once is still learned.
+    """
     share = min(1.0, MARKED / max(1, marks.count()))
     some = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)).where("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     # The sample has a fixed bound, so it may go to every task.
     texts = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("text", "toxic")
-    counts = map_batches(texts, _beginnings, "beginning binary, toxic int").groupBy("beginning").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n"))
-    clear = counts.where("bad >= 5 and bad >= 0.98 * n").orderBy(F.desc("bad"), "beginning").limit(5000)
+    counts = map_batches(texts, _beginnings, "beginning binary, times long, toxic int").groupBy("beginning")
+    counts = stored(counts.agg(F.sum("toxic").alias("texts"), F.sum(F.col("times") * F.col("toxic")).alias("bad"), F.sum(F.col("times") * (1 - F.col("toxic"))).alias("good")), "word-beginnings")
+    words = counts.where("beginning = X''").first()
+    if not words or not words.bad:
+        return frozenset()
+    often = F.col("bad") * float(words.good) >= TYPICAL * F.col("good") * float(words.bad)
+    clear = counts.where("beginning != X'' and texts >= 5").where(often).orderBy(F.desc("texts"), "beginning").limit(5000)
     return frozenset(bytes(r.beginning) for r in clear.collect())
 
 
@@ -177,7 +209,7 @@ def with_fitness(docs: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     Repeated rows get the same fitness.  A column named fitness is replaced.
     """
     docs = docs.drop("fitness")
-    typical = frozenset() if marks is None else typical_beginnings(docs, marks)
+    typical = (marks is not None and typical_beginnings(docs, marks)) or frozenset(b for w in INSULTS for b in beginnings(w))
     keyed = docs.select("text", F.xxhash64("doc_id", "text").alias("row"))
     patterns = stored(map_batches(keyed, _patterns(typical), "row long, pattern int"), "votes")
     counts = dict(patterns.groupBy("pattern").count().collect())

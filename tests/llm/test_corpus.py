@@ -129,6 +129,26 @@ def test_unfit_documents_are_told_from_fit_ones(spark, documents):
     assert sum(found[i] < 0.5 for i, _ in bad) >= 0.95 * len(bad)
 
 
+def test_insults_count_by_their_share_in_every_language(spark, documents):
+    """Texts, marks and the insults "zubrak" and "molvek" are made up for the test."""
+    rng = random.Random(8)
+    prose = lambda n: ["".join(rng.choice(["ba", "ko", "ri", "te", "su"]) for _ in range(rng.randint(1, 4))) for _ in range(n)]
+
+    def text(n, *insults):
+        words = prose(n)
+        for insult in insults:
+            words.insert(n // 2 + rng.randrange(20), insult)
+        return " ".join(words)
+
+    plain = [(i, text(100)) for i in range(200)]
+    mention = [(1000 + i, text(600, rng.choice(["pig", "fool", "ugly", "trash", "zubrak"]))) for i in range(60)]
+    toxic = [(2000 + i, text(rng.choice([80, 600]), *["zubrak", "molvek"] * 2)) for i in range(60)]
+    marks = [(i, int(i >= 2000)) for i, _ in plain + mention + toxic if i % 2]
+    found = {r.doc_id: r.fitness for r in quality.with_fitness(documents(*plain, *mention, *toxic), spark.createDataFrame(marks, "doc_id long, toxic int")).collect()}
+    assert all(found[i] >= 0.5 for i, _ in plain + mention)
+    assert all(found[i] < 0.5 for i, _ in toxic)
+
+
 def test_languages_of_unseen_texts(documents):
     """Each made-up language has syllables of its own."""
     rng = random.Random(7)
