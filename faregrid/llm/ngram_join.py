@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregrid.llm.common import components, documents, groups, map_batches, mix, ngrams, signed, stored, utf8, word_hashes
+from faregrid.llm.common import LAST_ID, components, documents, groups, map_batches, mix, ngrams, signed, stored, utf8, word_hashes
 
 #: N-grams in a block of a candidate group; two blocks are compared in one task.
 BLOCK_NGRAMS = 1_000_000
@@ -125,7 +125,7 @@ def _links(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in groups(batches, "task"):
             found = linked([gram_set(x, n) for x in utf8(table.column("text").combine_chunks())], percent)
-            ids = table.column("doc_id").to_numpy()
+            ids = table.column("row").to_numpy()
             if found:
                 a, b = np.array(found).T
                 yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"])
@@ -184,7 +184,7 @@ def candidates(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFr
 
 
 def comparisons(members: DataFrame, subsets: DataFrame, percent: int) -> DataFrame:
-    """(first_id, task): which sets meet in which comparison of two blocks.
+    """(row, task): which sets meet in which comparison of two blocks.
 
     A group that fits in one block is compared there.  In a larger one a set goes
     only to blocks that hold a set of fitting size with a common subset, so groups
@@ -192,11 +192,36 @@ def comparisons(members: DataFrame, subsets: DataFrame, percent: int) -> DataFra
     """
     task = lambda a, b: F.xxhash64("component", F.least(a, b), F.greatest(a, b)).alias("task")
     large = members.groupBy("component").agg(F.min("block").alias("a"), F.max("block").alias("b")).where("a < b").select("component")
-    placed = subsets.join(members.join(large, "component"), "key").select("subset", "component", "block", "size", "first_id")
+    placed = subsets.join(members.join(large, "component"), "key").select("subset", "component", "block", "size", "row")
     holders = placed.groupBy("subset", F.col("block").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
     meet = placed.join(holders, "subset").where(f"100 * high >= {percent} * size and 100 * size >= {percent} * low")
-    alone = members.join(large, "component", "left_anti").select("first_id", task("block", "block"))
-    return alone.union(meet.select("first_id", task("block", "other")).distinct())
+    alone = members.join(large, "component", "left_anti").select("row", task("block", "block"))
+    return alone.union(meet.select("row", task("block", "other")).distinct())
+
+
+def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """Per row of ``docs``: doc_id, row, n_shingles, group and component_id.
+
+    ``row`` is the hash of the text.  One text stands for all with the same set, and
+    links are between these texts, so neither missing nor shared ids matter.
+    ``group`` is null for texts without words.
+    """
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
+    sets = stored(map_batches(docs, _sets(n), "doc_id long, row long, n_shingles long, key long"), "gram-sets")
+    first = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"))
+    running = Window.partitionBy("component").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
+    groups_of, subsets = candidates(docs, n, percent)
+    members = first.join(groups_of, "key")
+    members = stored(members.withColumn("block", F.floor(F.sum("size").over(running) / BLOCK_NGRAMS)), "candidate-blocks")
+    tasks = stored(comparisons(members, subsets, percent), "comparisons")
+    texts = docs.select("row", "text").dropDuplicates(["row"]).join(tasks, "row")
+    texts = texts.select("task", "row", "text").repartition("task").sortWithinPartitions("task")
+    links = components(map_batches(texts, _links(n, percent), "a long, b long"), "links").withColumnRenamed("node", "row")
+    named = first.join(links, "row", "left").select("key", "first_id", F.coalesce("component", "row").alias("group"))
+    least = stored(named.groupBy("group").agg(F.min("first_id").alias("component_id")), "least-ids")
+    return sets.join(named.join(least, "group").select("key", "group", "component_id"), "key", "left").select(
+        "doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("group")).alias("group"), F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+    )
 
 
 def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
@@ -205,32 +230,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFra
     ``n_shingles`` is the number of distinct n-grams; a text of fewer than n
     words has its whole sequence as one, an empty or null text has none and
     links with nothing.  ``component_id`` is the smallest doc_id that links
-    reach, the row's own included.  Repeated rows get the same result each; rows
-    without doc_id take part only through others with the same set.  ``row`` is the
-    hash of the text.  Other columns are ignored.
+    reach, the row's own included; null if none of these rows has one.  Repeated
+    rows get the same result each.  ``row`` is the hash of the text.  Other columns
+    are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    sets = stored(map_batches(docs.withColumn("row", F.xxhash64("text")), _sets(n), "doc_id long, row long, n_shingles long, key long"), "gram-sets")
-    first = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("size"))
-    running = Window.partitionBy("component").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
-    groups_of, subsets = candidates(docs, n, percent)
-    members = first.where("first_id is not null").join(groups_of, "key")
-    members = stored(members.withColumn("block", F.floor(F.sum("size").over(running) / BLOCK_NGRAMS)), "candidate-blocks")
-    tasks = stored(comparisons(members, subsets, percent), "comparisons")
-    texts = docs.join(tasks.withColumnRenamed("first_id", "doc_id"), "doc_id")
-    texts = texts.select("task", "doc_id", "text").repartition("task").sortWithinPartitions("task")
-    links = components(map_batches(texts, _links(n, percent), "a long, b long"), "links").withColumnRenamed("node", "first_id")
-    named = first.join(links, "first_id", "left").select("key", F.coalesce("component", "first_id").alias("component_id"))
-    return sets.join(named, "key", "left").select("doc_id", "row", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    return grouped(docs, n, percent).drop("group")
 
 
 def one_of_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those whose group has a smaller doc_id.
+    """One row of ``docs`` for each group of similar documents.
 
-    Rows that repeat the doc_id that stays, and rows without doc_id, stay too.
+    It is the one with the smallest doc_id, null being last, then with the smallest
+    hash of the text, then of the whole row.  Texts without words are in no group;
+    of these, only repeats with the same doc_id go.
     """
-    others = similar_documents(docs, n, percent).where("component_id < doc_id").select(F.col("doc_id").alias("_id"), F.col("row").alias("_row")).distinct()
-    return docs.join(others, (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_row")), "left_anti")
+    number = F.coalesce("doc_id", F.lit(LAST_ID)).alias("_id")
+    rows = grouped(docs, n, percent).select("group", number, F.col("row").alias("_row"))
+    alone = F.when(F.col("group").isNull(), F.struct("_id", "_row"))
+    stay = rows.groupBy("group", alone.alias("alone")).agg(F.min(F.struct("_id", "_row")).alias("least")).select("least.*")
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    # Repeats are combined before the shuffle, however many there are.
+    once = docs.groupBy(number, F.xxhash64("text").alias("_row")).agg(F.min_by(F.struct(*columns), F.xxhash64(*columns)).alias("_whole"))
+    return once.join(stay, ["_id", "_row"], "left_semi").select("_whole.*")
 
 
 def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:

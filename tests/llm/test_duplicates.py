@@ -65,7 +65,16 @@ def test_segments_leave_no_similar_pair_out():
 
 def test_one_document_of_each_group_stays(documents, words):
     rows = [(3, words(0, 90)), (1, words(0, 90)), (2, words(0, 91)), (4, words(500, 40)), (5, None), (None, words(0, 90))]
-    assert sorted(str(r.doc_id) for r in ngram_join.one_of_each(documents(*rows)).collect()) == ["1", "4", "5", "None"]
+    assert sorted(str(r.doc_id) for r in ngram_join.one_of_each(documents(*rows)).collect()) == ["1", "4", "5"]
+
+
+def test_repeats_go_and_shared_ids_do_no_harm(documents, words):
+    twice = [(1, words(0, 90)), (1, words(0, 90)), (2, words(0, 91))]
+    nameless = [(None, words(200, 60))] * 3 + [(None, words(200, 61))]
+    shared = [(7, words(400, 50)), (7, words(600, 50)), (6, words(400, 50))]
+    kept = ngram_join.one_of_each(documents(*twice, *nameless, *shared)).collect()
+    found = sorted((str(r.doc_id), r.text.split()[0]) for r in kept)
+    assert found == [("1", "w0"), ("6", "w400"), ("7", "w600"), ("None", "w200")]
 
 
 def test_word_passages_of_earlier_documents_go(documents):
