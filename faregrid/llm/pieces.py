@@ -33,6 +33,8 @@ from faregrid.llm.common import documents, map_batches
 SPACE = "▁"
 #: Words, and pairs of pieces, that a task remembers.
 REMEMBERED = 500_000
+#: Rows that a task turns into Python objects together.
+ROWS = 256
 #: Longer words are not remembered.
 LONG = 48
 
@@ -191,10 +193,16 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def _encode(model: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces(model)
-        for batch in batches:
+        for batch in _slices(batches):
             ids = [known.encode(x or "") for x in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             tokens = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -206,7 +214,7 @@ def _encode(model: bytes) -> Callable:
 def _decode(model: bytes) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = pieces(model)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = [None if x is None else known.decode(x) for x in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
