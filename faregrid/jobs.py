@@ -211,6 +211,16 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return silver_plan.read_silver(spark, build.path)
 
 
+def build_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Build Bronze and Silver, and return the reports that both builds stored with their tables."""
+    from faregrid.plans import reports
+
+    root = storage.run_root(spark, "build_reports")
+    bronze = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", pattern=TRIP_FILES)
+    build = silver_plan.build_silver(spark, spark.read.parquet(bronze.path), deliveries.zones_path(folder), f"{root}/silver")
+    return reports.read(spark, bronze.path, build.path)
+
+
 def partition_listing(spark: SparkSession, folder: str, silver: str | None = None) -> DataFrame:
     silver = silver or _built_silver(spark, folder, "partition_listing").path
     return quality.partition_listing(silver_plan.read_silver(spark, silver))
@@ -596,12 +606,64 @@ def delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
     bronze = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_withdrawn", TRIP_FILES)
     build = silver_plan.build_silver(spark, spark.read.parquet(bronze.path), deliveries.zones_path(folder), f"{root}/silver",
                                      "silver_withdrawn", quarantine=False)
-    gold_plan.build_gold(spark, silver_plan.read_silver(spark, build.path), f"{root}/gold", publish=False)
+    gold_plan.build_gold(spark, silver_plan.read_silver(spark, build.path), f"{root}/gold")
     for _ in range(2):
-        refresh.withdraw_delivery(spark, f"{root}/bronze", "silver_withdrawn", f"{root}/silver", f"{root}/gold", LATE_FILES)
+        refresh.withdraw_delivery(spark, f"{root}/bronze", "silver_withdrawn", f"{root}/silver", f"{root}/gold", LATE_FILES, "bronze_withdrawn")
     return storage.read_current(spark, f"{root}/gold/daily_revenue").orderBy(*gold_plan.mart_order("daily_revenue"))
 
 
+def published_table_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored table read by path and by name after a build, a late delivery, a rewrite and a withdrawal."""
+    from faregrid.plans import layout as layout_plan
+    from faregrid.plans import refresh
+
+    root, zones = storage.run_root(spark, "published_table_check"), deliveries.zones_path(folder)
+    layers = {"bronze": ("bronze_shown", f"{root}/bronze"), "silver": ("silver_shown", f"{root}/silver")}
+    layers |= {name: (name, f"{root}/gold/{name}") for name in gold.MARTS}
+    found = []
+
+    def compare(phase: str) -> None:
+        for table, (name, path) in layers.items():
+            by_path, by_name = storage.read_current(spark, path), spark.table(storage.qualified(name))
+            found.append((phase, table, by_path.count(), by_name.count(), quality.same_rows(by_path, by_name)))
+
+    first = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_shown", EARLY_FILES)
+    build = silver_plan.build_silver(spark, spark.read.parquet(first.path), zones, f"{root}/silver", "silver_shown", quarantine=False)
+    gold_plan.build_gold(spark, silver_plan.read_silver(spark, build.path), f"{root}/gold")
+    compare("build")
+    bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_shown", TRIP_FILES)
+    late = bronze_plan.read_landing(spark, folder, LATE_FILES)
+    refresh.late_delivery_partition_refresh(spark, "silver_shown", f"{root}/silver", late, zones, "yellow_trips_late")
+    gold_plan.rebuild_gold(spark, storage.read_current(spark, f"{root}/silver"), f"{root}/gold")
+    compare("late_delivery")
+    layout_plan.silver_layout_rewrite(spark, build.path, "silver_shown", repeat=1)
+    compare("rewrite")
+    refresh.withdraw_delivery(spark, f"{root}/bronze", "silver_shown", f"{root}/silver", f"{root}/gold", LATE_FILES, "bronze_shown")
+    compare("withdrawal")
+    return spark.createDataFrame(found, "phase string, table_name string, rows_by_path long, rows_by_name long, same_rows boolean")
+
+
+def silver_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The trips that a late delivery, a rewrite and a withdrawal each added to stored Silver or removed from it."""
+    from faregrid.plans import changes, refresh
+    from faregrid.plans import layout as layout_plan
+
+    root, zones = storage.run_root(spark, "silver_change_feed"), deliveries.zones_path(folder)
+    first = bronze_plan.ingest_full_refresh(spark, folder, f"{root}/bronze", "bronze_followed", EARLY_FILES)
+    build = silver_plan.build_silver(spark, spark.read.parquet(first.path), zones, f"{root}/silver", "silver_followed", quarantine=False)
+    late = bronze_plan.read_landing(spark, folder, LATE_FILES)
+    steps = [
+        lambda: refresh.late_delivery_partition_refresh(spark, "silver_followed", f"{root}/silver", late, zones, "yellow_trips_late"),
+        lambda: layout_plan.silver_layout_rewrite(spark, build.path, "silver_followed", repeat=1),
+        lambda: refresh.withdraw_delivery(spark, f"{root}/bronze", "silver_followed", f"{root}/silver", f"{root}/gold", "yellow_trips_nofee.parquet", "bronze_followed"),
+    ]
+    for version, change in enumerate(steps, 2):
+        before = storage.current_snapshot(spark, f"{root}/silver")
+        change()
+        changes.store_changes(spark, f"{root}/silver_changes", version, before, storage.current_snapshot(spark, f"{root}/silver"))
+    return changes.read_changes(spark, f"{root}/silver_changes")
+
+
 def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Daily revenue from the first three deliveries, then only the days the late one touches recomputed."""
     from faregrid.plans import refresh

@@ -549,3 +549,21 @@ QUARANTINE_SUMMARY_SQL = duck.over_conformed(
   GROUP BY 1, 2, 3, 4) WHERE reject_reason IS NOT NULL""",
     tagged=True,
 )
+
+
+# --------------------------------------------------------------------------- two tables against each other
+
+
+def surplus(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Each different row of two tables with ``surplus``: how many more copies ``a`` has than ``b``.
+
+    Both need the same columns.  NULL equals NULL and NaN equals NaN.
+    """
+    columns = [F.col(f"`{c}`") for c in a.columns]
+    both = a.select(*columns, F.lit(1).alias("__n")).unionByName(b.select(*columns, F.lit(-1).alias("__n")))
+    return both.groupBy(*columns).agg(F.sum("__n").alias("surplus"))
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables hold the same rows equally often."""
+    return a.columns == b.columns and surplus(a, b).where("surplus != 0").isEmpty()

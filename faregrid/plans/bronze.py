@@ -16,11 +16,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from faregrid import schemas
 from faregrid.operators import conform
+from faregrid.plans import reports
 from faregrid.sources import landing as landing_src
 from faregrid.sources import storage
 
@@ -32,15 +32,15 @@ BATCH_PREFIX = "batch-"
 class BronzeBuild:
     path: str
     table: str
-    stored: DataFrame
+    report: DataFrame
 
     @property
     def rows(self) -> int:
-        """Rows written (runs a count)."""
-        return self.stored.count()
+        """Rows written."""
+        return self.report.where("measure = 'rows'").first().row_count
 
     def rows_per_month(self) -> DataFrame:
-        return rows_per_month(self.stored)
+        return self.report.where("measure = 'month_rows'").selectExpr("pickup_month", "row_count AS total_rows")
 
 
 def read_landing(
@@ -59,15 +59,6 @@ def read_landing(
     return conform.union_by_name(frames, schemas.struct_of(contract), spark)
 
 
-def rows_per_month(bronze: DataFrame) -> DataFrame:
-    """Rows per pickup month 1-12, year ignored; NULL pickups form a NULL group."""
-    return (
-        bronze.groupBy(F.month("tpep_pickup_datetime").alias("pickup_month"))
-        .agg(F.count(F.lit(1)).alias("total_rows"))
-        .orderBy(F.col("pickup_month").asc_nulls_first())
-    )
-
-
 def ingest_full_refresh(
     spark: SparkSession,
     landing: str,
@@ -78,17 +69,19 @@ def ingest_full_refresh(
 ) -> BronzeBuild:
     """Rebuild Bronze from every landing file and publish it.
 
-    The named tables of both ingestion routes are dropped first, the rows go to a new snapshot (which
-    supersedes earlier snapshots and stream epochs), then the table is
-    recreated over it.  No row is filtered; repeats are kept.
+    The rows go to a new snapshot, which supersedes earlier snapshots and stream epochs;
+    the named table then shows it, and that of the incremental route is dropped.  No row is
+    filtered; repeats are kept.  The number of rows and the rows per month are
+    stored with the snapshot.
     """
     landing_src.list_files(spark, landing, pattern)
-    for name in (table_name, stream_table):
-        storage.drop_published(spark, name)
-    bronze = read_landing(spark, landing, pattern, lineage="batch")
+    storage.drop_published(spark, stream_table)
+    counts, seen = reports.bronze_counts(), Observation()
+    bronze = read_landing(spark, landing, pattern, lineage="batch").observe(seen, *reports.columns(counts))
     path = storage.write_snapshot(bronze, bronze_root)
+    reports.store(spark, path, "bronze", reports.lines(counts, seen.get))
     full = storage.publish(spark, table_name, path)
-    return BronzeBuild(path=path, table=full, stored=spark.read.parquet(path))
+    return BronzeBuild(path=path, table=full, report=reports.read(spark, path))
 
 
 # --------------------------------------------------------------------------- reading

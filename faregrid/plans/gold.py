@@ -58,8 +58,6 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, publish:
     """
     paths, tables = {}, {}
     for name, build in gold.MARTS.items():
-        if publish:
-            storage.drop_published(spark, name)
         paths[name] = write_mart(spark, build(silver), gold_root, name, publish)
         tables[name] = storage.qualified(name)
     counts = None
@@ -71,6 +69,15 @@ def build_gold(spark: SparkSession, silver: DataFrame, gold_root: str, publish:
     return GoldBuild(paths=paths, tables=tables, counts=counts)
 
 
+def rebuild_gold(spark: SparkSession, silver: DataFrame, gold_root: str) -> dict[str, str]:
+    """Recompute every mart after a change of Silver; named tables that show these marts follow."""
+    paths = {}
+    for name, build in gold.MARTS.items():
+        shown = storage.publishes(spark, name, f"{gold_root.rstrip('/')}/{name}")
+        paths[name] = write_mart(spark, build(silver), gold_root, name, publish=shown)
+    return paths
+
+
 def reports(spark: SparkSession, mart_paths: dict[str, str]) -> dict[str, DataFrame]:
     """The four reports over stored marts."""
     out = {}

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from faregrid import schemas
 from faregrid.functions import rules
-from faregrid.operators import quality, silver
+from faregrid.operators import silver
+from faregrid.plans import reports
 from faregrid.sources import storage
 from faregrid.sources import zones as zone_src
 
+#: Property of the named table that lists the late deliveries it has taken in since it was built.
+APPLIED_PROPERTY = "faregrid.applied_deliveries"
+
 
 @dataclass
 class SilverBuild:
     path: str
     table: str
-    funnel: DataFrame
-    partitions: DataFrame
+    report: DataFrame
     quarantine_path: str | None = None
 
 
@@ -28,8 +31,8 @@ def load_dimension(spark: SparkSession, zones_path: str) -> tuple[DataFrame, boo
     return zone_src.dimension(zone_src.read_zones(spark, zones_path))
 
 
-def cluster_for_write(rows: DataFrame) -> DataFrame:
-    """Route Silver rows to write tasks by pickup day, sorted by pickup.
+def cluster_for_write(rows: DataFrame, observed: tuple[Observation, list[Column]] | None = None) -> DataFrame:
+    """Route Silver rows to write tasks by pickup day, sorted by pickup; ``observed`` counts are taken in these tasks.
 
     Adaptive execution splits busy days over as many tasks as their bytes need
     and joins small ones, so the number of files follows the data and every
@@ -37,12 +40,15 @@ def cluster_for_write(rows: DataFrame) -> DataFrame:
     """
     parts = schemas.SILVER_PARTITIONS
     keyed = rows.withColumn("__day", F.to_date(rules.PICKUP))
-    return keyed.hint("rebalance", *parts, "__day").sortWithinPartitions(*parts, rules.PICKUP).drop("__day")
+    routed = keyed.hint("rebalance", *parts, "__day")
+    if observed:
+        routed = routed.observe(observed[0], *observed[1])
+    return routed.sortWithinPartitions(*parts, rules.PICKUP).drop("__day")
 
 
 def read_silver(spark: SparkSession, path: str) -> DataFrame:
-    """Stored Silver with columns in contract order (partition columns are read last)."""
-    df = spark.read.parquet(path)
+    """A stored version of Silver with columns in contract order (partition columns are read last)."""
+    df = storage.read_version(spark, path)
     return df.select(*silver.silver_columns(df))
 
 
@@ -57,25 +63,27 @@ def build_silver(
 ) -> SilverBuild:
     """Validate, type, derive and enrich Bronze into a new partitioned Silver snapshot.
 
-    The funnel counts come from one aggregate over Bronze, not one action
-    per step.  With ``quarantine`` the rejected rows, labelled with their
-    first failing rule, are written beside Silver.
+    The rows before and after each cleaning step and those of each partition are
+    counted while they are written, and stored with the snapshot.  With ``quarantine`` the rejected
+    rows, labelled with their first failing rule, are written beside Silver.
     """
     silver_rules = rules.SilverRules() if silver_rules is None else silver_rules
     zones, small = load_dimension(spark, zones_path)
-    rows = silver.build_silver(bronze, zones, silver_rules, small)
-    rows = cluster_for_write(rows)
+    steps, parts = reports.cleaning_counts(silver_rules), reports.partition_counts(silver_rules)
+    read, written = Observation(), Observation()
+    rows = silver.build_silver(bronze.observe(read, *reports.columns(steps)), zones, silver_rules, small)
+    rows = cluster_for_write(rows, (written, reports.columns(parts)))
     path = storage.write_snapshot(rows, silver_root, partition_by=schemas.SILVER_PARTITIONS)
+    found = reports.lines(steps, read.get)
+    if found["before_null_drop", None, None] != bronze.count():
+        # Tasks that ran again after a lost executor have counted their rows twice.
+        found = reports.lines(steps, bronze.agg(*reports.columns(steps)).first().asDict())
+    removed = found["before_null_drop", None, None] - found["after_null_drop", None, None]
+    reports.store(spark, path, "silver", found | {("null_rows_removed", None, None): removed} | reports.lines(parts, written.get))
     full = storage.publish(spark, table_name, path, partitioned=True)
+    spark.sql(f"ALTER TABLE {full} UNSET TBLPROPERTIES IF EXISTS ('{APPLIED_PROPERTY}')")
     quarantine_path = None
     if quarantine:
         rejected = silver.rejected_trips(bronze, silver_rules)
         quarantine_path = storage.write_snapshot(rejected, f"{silver_root.rstrip('/')}_quarantine")
-    stored = read_silver(spark, path)
-    return SilverBuild(
-        path=path,
-        table=full,
-        funnel=quality.cleaning_funnel(bronze, silver_rules),
-        partitions=quality.partition_listing(stored),
-        quarantine_path=quarantine_path,
-    )
+    return SilverBuild(path=path, table=full, report=reports.read(spark, path), quarantine_path=quarantine_path)

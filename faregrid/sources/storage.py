@@ -7,8 +7,14 @@ snapshot holding Spark's ``_SUCCESS`` marker is the current table.  A reader
 therefore never sees a half-written table, the previous snapshot stays
 readable until the swap, and nothing written earlier is ever deleted.
 
-Named tables are external catalog tables pointing at the current snapshot;
-dropping one removes only the catalog entry.
+A change of a few partitions does not copy the others: it writes only the new ones
+and then a ``manifest-<stamp>``, which lists where every partition of the table lies.
+Snapshots and manifests are both versions of a table, the newest one counts, and
+:func:`read_version` reads either.
+
+Named tables are external catalog tables.  :func:`publish` points an existing one at a
+version in place, so its name is never missing; table and partition locations come
+from the same version that readers by path get.
 """
 
 from __future__ import annotations
@@ -16,10 +22,12 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 SNAPSHOT_PREFIX = "snapshot-"
+MANIFEST_PREFIX = "manifest-"
 SUCCESS = "_SUCCESS"
 
 
@@ -109,13 +117,15 @@ def committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path.rstrip('/')}/{SUCCESS}")
 
 
+def _stamp_of(path: str) -> str | None:
+    base = path.rstrip("/").rsplit("/", 1)[-1]
+    return next((base.removeprefix(p) for p in (SNAPSHOT_PREFIX, MANIFEST_PREFIX) if base.startswith(p)), None)
+
+
 def snapshots(spark: SparkSession, table_root: str) -> list[str]:
-    """Committed snapshot directories of a table, oldest first."""
-    out = []
-    for d in list_dirs(spark, table_root):
-        if d.rstrip("/").rsplit("/", 1)[-1].startswith(SNAPSHOT_PREFIX) and committed(spark, d):
-            out.append(d)
-    return out
+    """Committed versions of a table, snapshots and manifests alike, oldest first."""
+    out = [(stamp, d) for d in list_dirs(spark, table_root) if (stamp := _stamp_of(d)) and committed(spark, d)]
+    return [d for _, d in sorted(out)]
 
 
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
@@ -123,6 +133,37 @@ def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
     return snaps[-1] if snaps else None
 
 
+def newest(spark: SparkSession, version: str) -> str:
+    """The newest version of the table of which ``version`` is one."""
+    return current_snapshot(spark, version.rstrip("/").rsplit("/", 1)[0]) or version
+
+
+def partitions(spark: SparkSession, version: str) -> dict[str, str]:
+    """Where each partition of a version lies, by its name such as ``pickup_year=2023/pickup_month=1``.
+
+    The only entry of a table without partitions has an empty name.
+    """
+    if version.rstrip("/").rsplit("/", 1)[-1].startswith(MANIFEST_PREFIX):
+        return {r.name: r.location for r in spark.read.schema("name string, location string").json(version).collect()}
+    found, level = {}, {"": version.rstrip("/")}
+    while level:
+        below = {}
+        for name, path in level.items():
+            inner = [d for d in list_dirs(spark, path) if "=" in d.rsplit("/", 1)[-1]]
+            below |= {f"{name}/{d.rsplit('/', 1)[-1]}".lstrip("/"): d for d in inner}
+            if not inner:
+                found[name] = path
+        level = below
+    return found
+
+
+def write_manifest(spark: SparkSession, table_root: str, locations: dict[str, str]) -> str:
+    """Make the partitions at these locations the new version of a table."""
+    path = f"{table_root.rstrip('/')}/{MANIFEST_PREFIX}{stamp()}"
+    spark.createDataFrame(sorted(locations.items()), "name string, location string").coalesce(1).write.json(path)
+    return path
+
+
 def write_snapshot(
     df: DataFrame,
     table_root: str,
@@ -145,16 +186,30 @@ def write_snapshot(
     return path
 
 
-def read_snapshot(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+def _parquet(spark: SparkSession) -> DataFrameReader:
+    return spark.read.format("parquet")
+
+
+def read_version(spark: SparkSession, version: str, reader: Callable[[SparkSession], DataFrameReader] = _parquet) -> DataFrame:
+    """The rows of a snapshot or of the partitions that a manifest lists."""
+    if not version.rstrip("/").rsplit("/", 1)[-1].startswith(MANIFEST_PREFIX):
+        return reader(spark).load(version)
+    folders: dict[str, list[str]] = {}
+    for name, location in partitions(spark, version).items():
+        folders.setdefault(location.removesuffix(name).rstrip("/"), []).append(location)
+    frames = [reader(spark).option("basePath", base).load(paths) for base, paths in sorted(folders.items())]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
 
 
 def read_current(spark: SparkSession, table_root: str, columns: list[str] | None = None) -> DataFrame:
     snap = current_snapshot(spark, table_root)
     if snap is None:
-        raise FileNotFoundError(f"no committed snapshot under {table_root}")
-    return read_snapshot(spark, snap, columns)
+        raise FileNotFoundError(f"no committed version under {table_root}")
+    df = read_version(spark, snap)
+    return df.select(*columns) if columns else df
 
 
 # --------------------------------------------------------------------------- catalog
@@ -164,20 +219,49 @@ def qualified(name: str, database: str = "lake") -> str:
     return name if "." in name else f"{database}.{name}"
 
 
-def publish(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> str:
-    """Point the named table at ``path``, replacing an earlier definition.
+def _spec(partition: str) -> str:
+    """A partition's name as SQL names it."""
+    return ", ".join(f"{k} = '{v}'" for k, v in (part.split("=", 1) for part in partition.split("/")))
 
-    The table is external, so dropping the old definition deletes no data.
+
+def publish(spark: SparkSession, name: str, version: str, partitioned: bool = False) -> str:
+    """Point the named table at a version.
+
+    A table that exists with the same columns is changed in place and keeps its properties: each
+    partition switches to its new files at once, and the name is never missing.  One with other
+    columns or partitions by other columns is replaced.  Tables are external, so no data is deleted.
     """
     full = qualified(name)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {full.split('.')[0]}")
-    spark.sql(f"DROP TABLE IF EXISTS {full}")
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{path}'")
-    if partitioned:
-        spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
+    columns = [(f.name, f.dataType.simpleString()) for f in read_version(spark, version).schema.fields]
+    places = {k: v for k, v in partitions(spark, version).items() if k} if partitioned else {}
+    keys = [part.split("=", 1)[0] for part in next(iter(places)).split("/")] if places else []
+    if spark.catalog.tableExists(full):
+        known = spark.catalog.listColumns(full)
+        if [(c.name, c.dataType) for c in known] != columns or [c.name for c in known if c.isPartition] != keys:
+            spark.sql(f"DROP TABLE {full}")
+    if not spark.catalog.tableExists(full):
+        by = f" PARTITIONED BY ({', '.join(keys)})" if keys else ""
+        spark.sql(f"CREATE TABLE {full} ({', '.join(f'`{n}` {t}' for n, t in columns)}) USING parquet{by} LOCATION '{version}'")
+    if keys:
+        shown = {r.partition for r in spark.sql(f"SHOW PARTITIONS {full}").collect()}
+        for partition, location in places.items():
+            change = f"PARTITION ({_spec(partition)}) SET" if partition in shown else f"ADD PARTITION ({_spec(partition)})"
+            spark.sql(f"ALTER TABLE {full} {change} LOCATION '{location}'")
+        for partition in shown - set(places):
+            spark.sql(f"ALTER TABLE {full} DROP PARTITION ({_spec(partition)})")
+    spark.sql(f"ALTER TABLE {full} SET LOCATION '{version}'")
+    spark.catalog.refreshTable(full)
     return full
 
 
+def publishes(spark: SparkSession, name: str, table_root: str) -> bool:
+    """Whether a named table shows a version of the table under ``table_root``."""
+    if not spark.catalog.tableExists(qualified(name)):
+        return False
+    return qualify(spark, table_location(spark, name)).startswith(qualify(spark, table_root).rstrip("/") + "/")
+
+
 def publish_if_absent(
     spark: SparkSession, name: str, path: str, partitioned: bool = False, options: dict[str, str] | None = None
 ) -> bool:
