@@ -15,9 +15,12 @@ n-grams:
   its most frequent subsets as it may, by their measured frequency, so
   passages that very many documents share cost next to nothing.
 
-Sets that share a used subset form candidate groups.  These are cut into blocks
-of bounded size, and in every two blocks the sets that have a common subset
-across them are compared exactly.  Only the links that connect a block leave it, never all pairs.
+The sets that share a used subset are compared exactly, in blocks of bounded size; subsets
+shared by the same sets make one comparison.  Most comparisons are between copies that
+other comparisons connect as well.  So every set first goes to a single one, the largest.
+After that only comparisons whose sets are not all connected are left, which are mostly
+chance matches.  Nothing is connected without a verified link, and only the links that
+connect a comparison leave it, never all pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from pyspark.sql import functions as F
 
 from faregrid.llm.common import LAST_ID, components, documents, groups, map_batches, mix, ngrams, signed, stored, utf8, word_hashes
 
-#: N-grams in a block of a candidate group; two blocks are compared in one task.
+#: N-grams in a block of a comparison; two blocks are compared in one task.
 BLOCK_NGRAMS = 1_000_000
 
 
@@ -168,35 +171,39 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def candidates(docs: DataFrame, n: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Sets that may have links: (key, component), the group in which these can be, and (subset, key), what they share."""
+def comparisons(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(task, members, key): the sets to compare with each other.
+
+    Every two sets with a link are in some comparison together.
+    """
+    least, most = F.min("key"), F.max("key")
+    subsets = map_batches(docs.select("text"), _subsets(n, percent), "subset long, key long, band short, spare int, own byte")
     same = Window.partitionBy("subset")
-    shared = map_batches(docs.select("text"), _subsets(n, percent), "subset long, key long, band short, spare int, own byte")
-    shared = shared.withColumns({"first": F.min("key").over(same), "last": F.max("key").over(same), "owners": F.sum("own").over(same)})
+    shared = subsets.withColumns({"first": least.over(same), "last": most.over(same), "owners": F.sum("own").over(same)})
     shared = stored(shared.where("first < last and owners > 0").drop("first", "last"), "shared-subsets")
     frequent = Window.partitionBy("key", "band").orderBy(F.desc("owners"), "subset")
     used = shared.withColumn("rank", F.row_number().over(frequent)).where("rank > spare").select("subset", "key")
-    centre = used.groupBy("subset").agg(F.min("key").alias("b"))
-    members = used.union(shared.where("own = 1").select("subset", "key"))
-    members = stored(members.distinct().join(centre, "subset"), "candidate-subsets")
-    edges = members.select(F.col("key").alias("a"), "b")
-    return components(edges, "candidate-groups").withColumnRenamed("node", "key"), members.select("subset", "key")
+    probed = used.union(shared.where("own = 1").select("subset", "key")).distinct().join(used.select("subset").distinct(), "subset", "left_semi")
+    members = stored(probed, "candidate-subsets")
+    # Subsets of the same sets have the same sum of hashes.
+    sums = members.groupBy("subset").agg(F.count("*").alias("members"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).cast("string").alias("sum"))
+    once = sums.where("members > 1").groupBy(F.xxhash64("members", "sum").alias("task")).agg(F.min("subset").alias("subset"), F.first("members").alias("members"))
+    return members.join(once, "subset").select("task", "members", "key")
 
 
-def comparisons(members: DataFrame, subsets: DataFrame, percent: int) -> DataFrame:
-    """(row, task): which sets meet in which comparison of two blocks.
+def verified(docs: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFrame:
+    """The links (a, b) that connect the texts (row) of each ``task``."""
+    texts = docs.select("row", "text").dropDuplicates(["row"]).join(tasks, "row").select("task", "row", "text")
+    return map_batches(texts.repartition("task").sortWithinPartitions("task"), _links(n, percent), "a long, b long")
 
-    A group that fits in one block is compared there.  In a larger one a set goes
-    only to blocks that hold a set of fitting size with a common subset, so groups
-    that chance matches have chained together don't meet as a whole.
-    """
-    task = lambda a, b: F.xxhash64("component", F.least(a, b), F.greatest(a, b)).alias("task")
-    large = members.groupBy("component").agg(F.min("block").alias("a"), F.max("block").alias("b")).where("a < b").select("component")
-    placed = subsets.join(members.join(large, "component"), "key").select("subset", "component", "block", "size", "row")
-    holders = placed.groupBy("subset", F.col("block").alias("other")).agg(F.min("size").alias("low"), F.max("size").alias("high"))
-    meet = placed.join(holders, "subset").where(f"100 * high >= {percent} * size and 100 * size >= {percent} * low")
-    alone = members.join(large, "component", "left_anti").select("row", task("block", "block"))
-    return alone.union(meet.select("row", task("block", "other")).distinct())
+
+def in_blocks(places: DataFrame, pairs: bool) -> DataFrame:
+    """(task, row): comparisons cut into blocks by hash where they are too large, alone or every two together."""
+    blocks = places.groupBy("task").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
+    placed = places.join(blocks, "task").withColumn("own", F.pmod(F.xxhash64("row"), "blocks").cast("int"))
+    others = F.when(F.col("blocks") == 1, F.array("own")).otherwise(F.array_remove(F.sequence(F.lit(0), F.col("blocks") - 1), F.col("own")))
+    placed = placed.select("task", "row", "own", (F.explode(others) if pairs else F.col("own")).alias("other"))
+    return placed.select(F.xxhash64("task", F.least("own", "other"), F.greatest("own", "other")).alias("task"), "row")
 
 
 def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -209,14 +216,14 @@ def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("row"))
     sets = stored(map_batches(docs, _sets(n), "doc_id long, row long, n_shingles long, key long"), "gram-sets")
     first = sets.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("first_id"), F.min("row").alias("row"), F.first("n_shingles").alias("size"))
-    running = Window.partitionBy("component").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
-    groups_of, subsets = candidates(docs, n, percent)
-    members = first.join(groups_of, "key")
-    members = stored(members.withColumn("block", F.floor(F.sum("size").over(running) / BLOCK_NGRAMS)), "candidate-blocks")
-    tasks = stored(comparisons(members, subsets, percent), "comparisons")
-    texts = docs.select("row", "text").dropDuplicates(["row"]).join(tasks, "row")
-    texts = texts.select("task", "row", "text").repartition("task").sortWithinPartitions("task")
-    links = components(map_batches(texts, _links(n, percent), "a long, b long"), "links").withColumnRenamed("node", "row")
+    places = stored(comparisons(docs, n, percent).join(first.select("key", "row", "size"), "key").drop("key"), "comparisons")
+    largest = places.groupBy("row").agg(F.max(F.struct("members", "task", "size")).alias("most")).select("row", "most.task", "most.size")
+    early = stored(verified(docs, in_blocks(largest, pairs=False), n, percent), "first-links")
+    known = components(early, "first-groups").withColumnRenamed("node", "row")
+    group = F.coalesce("component", "row")
+    open_tasks = places.join(known, "row", "left").groupBy("task").agg(F.min(group).alias("a"), F.max(group).alias("b")).where("a < b").select("task")
+    late = verified(docs, in_blocks(places.join(open_tasks, "task", "left_semi"), pairs=True), n, percent)
+    links = components(early.union(late), "links").withColumnRenamed("node", "row")
     named = first.join(links, "row", "left").select("key", "first_id", F.coalesce("component", "row").alias("group"))
     least = stored(named.groupBy("group").agg(F.min("first_id").alias("component_id")), "least-ids")
     return sets.join(named.join(least, "group").select("key", "group", "component_id"), "key", "left").select(

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import pytest
 from faregrid.llm import ngram_join, substring_dedup, suffix_dedup
 
 LAST = 2**63 - 1
@@ -25,19 +26,20 @@ def made_up(seed: int, letters: str = "abcdefgh", n: int = 60) -> list[tuple]:
     return rows + rows[-3:]
 
 
-def test_similar_documents_are_those_of_all_pairs(documents):
-    rows = made_up(1)
+@pytest.mark.parametrize("n, percent", [(3, 70), (4, 85), (5, 80)])
+def test_similar_documents_are_those_of_all_pairs(documents, n, percent):
+    rows = made_up(n)
     sets = []
     for _, text in rows:
         w = (text or "").encode().lower().split()
-        sets.append({tuple(w[i : i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set()))
+        sets.append({tuple(w[i : i + n]) for i in range(len(w) - n + 1)} or ({tuple(w)} if w else set()))
     group = list(range(len(rows)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 70 * len(a | b):
+            if a and b and 100 * len(a & b) >= percent * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
     least = {g: min((rows[i][0] for i in range(len(rows)) if group[i] == g and rows[i][0] is not None), default=None) for g in group}
-    found = ngram_join.similar_documents(documents(*rows), n=3, percent=70).select("doc_id", "n_shingles", "component_id").collect()
+    found = ngram_join.similar_documents(documents(*rows), n, percent).select("doc_id", "n_shingles", "component_id").collect()
     assert sorted(map(str, map(tuple, found))) == sorted(str((rows[i][0], len(sets[i]), least[group[i]])) for i in range(len(rows)))
 
 
