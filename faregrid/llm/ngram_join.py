@@ -15,12 +15,18 @@ n-grams:
   its most frequent subsets as it may, by their measured frequency, so
   passages that very many documents share cost next to nothing.
 
-The sets that share a used subset are compared exactly, in blocks of bounded size; subsets
-shared by the same sets make one comparison.  Most comparisons are between copies that
-other comparisons connect as well.  So every set first goes to a single one, the largest.
-After that only comparisons whose sets are not all connected are left, which are mostly
-chance matches.  Nothing is connected without a verified link, and only the links that
-connect a comparison leave it, never all pairs.
+Sets that share a used subset are candidates for a link.  Subsets shared by the same
+sets count as one comparison:
+
+* Every set is first compared exactly with those of its largest comparison, which
+  connects most copies.
+* A set leaves out fewer subsets than it may, so two similar sets have several used ones in
+  common.  Where few pairs come into question they are counted, and those that are not connected
+  yet and have enough subsets in common are compared exactly.  Chance matches rarely do.
+* Other comparisons that are not all connected yet are made whole, in blocks of bounded size.
+
+Nothing is connected without a verified link, and only the links that connect a
+comparison leave it, never all pairs.
 """
 
 from __future__ import annotations
@@ -36,6 +42,8 @@ from faregrid.llm.common import LAST_ID, components, documents, groups, map_batc
 
 #: N-grams in a block of a comparison; two blocks are compared in one task.
 BLOCK_NGRAMS = 1_000_000
+#: Comparisons with up to this many pairs to look at are counted by pairs.
+FEW = 1 << 14
 
 
 def gram_set(text: bytes, n: int) -> np.ndarray:
@@ -172,9 +180,10 @@ def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def comparisons(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(task, members, key): the sets to compare with each other.
+    """(task, members, pairs, times, key, used, common): the sets of each comparison, and the number of subsets that it stands for.
 
-    Every two sets with a link are in some comparison together.
+    ``used`` tells sets that look for partners there from those that are only found.
+    Two sets with a link are in comparisons that stand for at least ``common`` subsets together, by the smaller number of the two.
     """
     least, most = F.min("key"), F.max("key")
     subsets = map_batches(docs.select("text"), _subsets(n, percent), "subset long, key long, band short, spare int, own byte")
@@ -182,13 +191,16 @@ def comparisons(docs: DataFrame, n: int, percent: int) -> DataFrame:
     shared = subsets.withColumns({"first": least.over(same), "last": most.over(same), "owners": F.sum("own").over(same)})
     shared = stored(shared.where("first < last and owners > 0").drop("first", "last"), "shared-subsets")
     frequent = Window.partitionBy("key", "band").orderBy(F.desc("owners"), "subset")
-    used = shared.withColumn("rank", F.row_number().over(frequent)).where("rank > spare").select("subset", "key")
-    probed = used.union(shared.where("own = 1").select("subset", "key")).distinct().join(used.select("subset").distinct(), "subset", "left_semi")
-    members = stored(probed, "candidate-subsets")
+    used = shared.withColumn("rank", F.row_number().over(frequent)).where("rank > 3 * spare DIV 4").select("subset", "key")
+    common = shared.groupBy("key").agg(F.min(F.expr("spare - 3 * spare DIV 4 + 1")).alias("common"))
+    probed = used.withColumn("used", F.lit(1)).union(shared.where("own = 1").select("subset", "key", F.lit(0)))
+    members = stored(probed.groupBy("subset", "key").agg(F.max("used").alias("used")).join(used.select("subset").distinct(), "subset", "left_semi"), "candidate-subsets")
     # Subsets of the same sets have the same sum of hashes.
-    sums = members.groupBy("subset").agg(F.count("*").alias("members"), F.sum(F.xxhash64("key").cast("decimal(38,0)")).cast("string").alias("sum"))
-    once = sums.where("members > 1").groupBy(F.xxhash64("members", "sum").alias("task")).agg(F.min("subset").alias("subset"), F.first("members").alias("members"))
-    return members.join(once, "subset").select("task", "members", "key")
+    sums = members.groupBy("subset").agg(F.count("*").alias("members"), F.sum("used").alias("probes"), F.sum(F.xxhash64("key", "used").cast("decimal(38,0)")).cast("string").alias("sum"))
+    once = sums.where("members > 1").groupBy(F.xxhash64("members", "sum").alias("task")).agg(
+        F.min("subset").alias("subset"), F.first("members").alias("members"), F.first(F.expr("members * probes")).alias("pairs"), F.count("*").alias("times")
+    )
+    return members.join(once, "subset").select("task", "members", "pairs", "times", "key", "used").join(common, "key")
 
 
 def verified(docs: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFrame:
@@ -197,6 +209,19 @@ def verified(docs: DataFrame, tasks: DataFrame, n: int, percent: int) -> DataFra
     return map_batches(texts.repartition("task").sortWithinPartitions("task"), _links(n, percent), "a long, b long")
 
 
+def similar_pairs(places: DataFrame) -> DataFrame:
+    """(task, row): the pairs in comparisons of few pairs that have enough subsets in common, each as a task of its own.
+
+    A pair with fewer either has no link or is also in a comparison of many pairs.
+    """
+    sets = places.where(F.col("pairs") <= FEW).groupBy("task", "times").agg(F.collect_list(F.struct("row", "common", "group", "used")).alias("sets"))
+    others = "filter(sets, b -> b.group != a.group AND (b.used = 0 OR a.row < b.row))"
+    pair = "struct(least(a.row, b.row) AS a, greatest(a.row, b.row) AS b, least(a.common, b.common) AS common)"
+    pairs = F.expr(f"flatten(transform(filter(sets, a -> a.used = 1), a -> transform({others}, b -> {pair})))")
+    pairs = sets.select("times", F.explode(pairs).alias("pair")).groupBy("pair").agg(F.sum("times").alias("times")).where("times >= pair.common")
+    return pairs.select(F.xxhash64("pair.a", "pair.b").alias("task"), F.explode(F.array("pair.a", "pair.b")).alias("row"))
+
+
 def in_blocks(places: DataFrame, pairs: bool) -> DataFrame:
     """(task, row): comparisons cut into blocks by hash where they are too large, alone or every two together."""
     blocks = places.groupBy("task").agg(F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
@@ -220,9 +245,11 @@ def grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     largest = places.groupBy("row").agg(F.max(F.struct("members", "task", "size")).alias("most")).select("row", "most.task", "most.size")
     early = stored(verified(docs, in_blocks(largest, pairs=False), n, percent), "first-links")
     known = components(early, "first-groups").withColumnRenamed("node", "row")
-    group = F.coalesce("component", "row")
-    open_tasks = places.join(known, "row", "left").groupBy("task").agg(F.min(group).alias("a"), F.max(group).alias("b")).where("a < b").select("task")
-    late = verified(docs, in_blocks(places.join(open_tasks, "task", "left_semi"), pairs=True), n, percent)
+    places = places.join(known, "row", "left").withColumn("group", F.coalesce("component", "row"))
+    many = places.where(F.col("pairs") > FEW)
+    apart = many.groupBy("task").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a < b").select("task")
+    tasks = stored(similar_pairs(places).union(in_blocks(many.join(apart, "task", "left_semi"), pairs=True)), "open-comparisons")
+    late = verified(docs, tasks, n, percent)
     links = components(early.union(late), "links").withColumnRenamed("node", "row")
     named = first.join(links, "row", "left").select("key", "first_id", F.coalesce("component", "row").alias("group"))
     least = stored(named.groupBy("group").agg(F.min("first_id").alias("component_id")), "least-ids")

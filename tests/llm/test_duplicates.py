@@ -47,6 +47,7 @@ def test_groups_over_many_blocks_stay_whole(documents, monkeypatch):
     groups = lambda: sorted(map(str, ngram_join.similar_documents(documents(*made_up(2)), n=3, percent=70).collect()))
     whole = groups()
     monkeypatch.setattr(ngram_join, "BLOCK_NGRAMS", 100)
+    monkeypatch.setattr(ngram_join, "FEW", 20)
     assert groups() == whole
 
 
