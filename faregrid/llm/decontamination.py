@@ -53,9 +53,10 @@ class Items:
         """Items in a text, as (index, number of its shingles there)."""
         words = normal_words(text)
         own = np.unique(np.concatenate([ngrams(words, WORDS), *(ngrams(words, n) for n in self.short if n < len(words))]))
-        hits = np.isin(self.keys, own, kind="sort")
+        starts, ends = np.searchsorted(self.keys, own), np.searchsorted(self.keys, own, "right")
+        met = np.flatnonzero(starts < ends)
         out = []
-        for i in np.unique(self.items[hits]):
+        for i in sorted({int(i) for k in met for i in self.items[starts[k] : ends[k]]}):
             count = int(np.isin(self.shingles[i], own, assume_unique=True).sum())
             if 100 * count >= self.share * len(self.shingles[i]):
                 out.append((int(i), count))

@@ -10,7 +10,6 @@ marked as rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -30,7 +29,6 @@ CLUSTERS = 4
 REJECTED = 0.002
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHER = bytes(x if x >= 128 or chr(x).isalpha() else 32 for x in range(256))
 
 
@@ -84,7 +82,7 @@ def _predict(idf: np.ndarray, centres: np.ndarray, names: list[str], least: np.n
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             texts = batch.column("text").to_pylist()
-            known = [bool(names) and x is not None and _LETTER.search(x) is not None for x in texts]
+            known = [bool(names) and x is not None and any(map(str.isalpha, x)) for x in texts]
             near = vectors(texts, idf) @ centres.T if names else np.zeros((len(texts), 1))
             best = near.argmax(1)
             scores = np.where(known, np.clip(near.max(1), 0, 1), 0.0)
@@ -109,8 +107,9 @@ def with_language(docs: DataFrame) -> DataFrame:
         held[place] = n
     idf = np.log((1 + held[SIZE]) / (1 + held[:SIZE])).astype(np.float32) + np.float32(0.1)
     sizes = known.groupBy("lang").agg(F.count("*").alias("texts"))
-    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
-    some = known.join(F.broadcast(sizes), "lang").where(draw < SAMPLE / F.col("texts")).select("lang", "text")
+    # By text alone, so ids have no part in it; copies are drawn together and count once.
+    draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
+    some = known.join(F.broadcast(sizes), "lang").where(draw < SAMPLE / F.col("texts")).select("lang", "text").distinct()
     found = some.groupBy("lang").applyInPandas(_fit(idf), "lang string, centre binary, least double").orderBy("lang", "centre").collect()
     centres = np.array([np.frombuffer(x.centre, np.float32) for x in found]).reshape(-1, SIZE)
     names, least = [x.lang for x in found], np.array([x.least for x in found] or [0.0])

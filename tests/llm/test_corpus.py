@@ -155,11 +155,13 @@ def test_languages_of_unseen_texts(documents):
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["ß", "urg", "schn"], "cc": ["é", "oux", "gne"]}
     text = lambda lang, n: " ".join("".join(rng.choice(syllables[lang]) for _ in range(3)) for _ in range(n))
     rows = [(i, text(lang, rng.randint(1, 60)), lang, None) for i, lang in enumerate(["aa", "bb", "cc"] * 60)]
-    rows += [(900, None, "aa", None), (901, "12 !", "aa", None), (902, text("aa", 9), None, None)]
-    found = {r.doc_id: r for r in language.with_language(documents(*rows).selectExpr("*", "coalesce(doc_id % 5 = 0, false) held_out")).collect()}
+    rows += [(900, None, "aa", None), (901, "12 !", "aa", None), (902, text("aa", 9), None, None), (903, "½ ²", "aa", None)]
+    learn = lambda rows: {r.doc_id: r for r in language.with_language(documents(*rows).selectExpr("*", "coalesce(doc_id % 5 = 0, false) held_out")).collect()}
+    found, renumbered = learn(rows), learn([(r[0] + 5000, *r[1:]) for r in rows])
+    assert all(renumbered[i + 5000].lang_pred == r.lang_pred for i, r in found.items())
     unseen = [r for r in rows[:180] if r[0] % 5 == 0]
     assert sum(found[i].lang_pred == lang for i, _, lang, _ in unseen) >= 0.97 * len(unseen)
-    assert found[900].lang_pred == found[901].lang_pred == "und" and found[902].lang_pred == "aa"
+    assert found[900].lang_pred == found[901].lang_pred == found[903].lang_pred == "und" and found[902].lang_pred == "aa"
     assert {r.lang_pred for r in language.with_language(documents((1, "x")).selectExpr("*", "false held_out")).collect()} == {"und"}
 
 
