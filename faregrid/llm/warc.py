@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import math
 import re
 import uuid
 import zlib
@@ -22,19 +23,20 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs as pafs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregrid.llm.common import map_batches
+from faregrid.llm.common import map_batches, stored
 from faregrid.sources import storage
 
 #: Payloads from this size on are written once.
 REVISIT_BYTES = 100
 #: Payload bytes of a shard, and compressed bytes after which a file ends.
-SHARD_BYTES = 16 << 20
-FILE_BYTES = 256 << 20
-#: Ranges of page_id whose bytes are counted to cut shards.
-CELLS = 4096
+SHARD_BYTES = 64 << 20
+FILE_BYTES = 8 << 20
+#: Beyond this number of shards, a task writes several.
+MOST_TASKS = 20_000
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 MANIFEST = "file string, shard int, records long, bytes long, sha256 string"
@@ -84,10 +86,15 @@ class _File:
 
 def _write(folder: str, file_bytes: int, date: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file, number = None, 0
+        file, number, revisit = None, 0, {}
         for batch in batches:
             for row in range(batch.num_rows):
                 page = batch.slice(row, 1).to_pylist()[0]
+                if page["payload"] is None:
+                    revisit = page
+                    continue
+                if (page["page_id"], page["digest"]) == (revisit.get("page_id"), revisit.get("digest")):
+                    page["refers_to"] = revisit["refers_to"]
                 if file and (file.shard != page["shard"] or file.bytes >= file_bytes):
                     number = number + 1 if file.shard == page["shard"] else 0
                     yield file.commit()
@@ -137,19 +144,31 @@ def _read(folder: str) -> Callable:
     return run
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """``pages`` with their shard: ranges of page_id that hold about ``shard_bytes`` each; without page_id, the first."""
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if low is None:
-        return pages.withColumn("shard", F.lit(0))
-    width = (high - low) // CELLS + 1
-    cell = F.coalesce(F.floor((F.col("page_id") - low) / width), F.lit(0)).cast("int")
-    sizes = dict(pages.groupBy(cell).agg(F.sum(F.col("payload_bytes") + 500)).collect())
-    shards, total = [], 0
-    for k in range((high - low) // width + 1):
-        shards.append(total // shard_bytes)
-        total += sizes.get(k, 0)
-    return pages.withColumn("shard", F.get(F.split(F.lit(",".join(map(str, shards))), ","), cell).cast("int"))
+def _with_shard(pages: DataFrame, sizes: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``pages`` with their shard, and the number of shards.
+
+    A shard is a range of page_id that holds about ``shard_bytes``, however ids are
+    spread.  An id with more than that, such as a missing one, has shards of its own
+    by digest.  Both depend on the pages alone, so a second run cuts the same shards.
+    """
+    ids = sizes.groupBy("page_id").agg(F.sum(F.col("payload_bytes") + 500).alias("size"))
+    ids = stored(ids.repartitionByRange("page_id").withColumn("part", F.spark_partition_id()), "page-sizes")
+    parts = ids.groupBy("part").agg(F.sum("size").alias("held"))
+    before = parts.select("part", (F.sum("held").over(Window.orderBy("part")) - F.col("held")).alias("before"))
+    end = F.col("before") + F.sum("size").over(Window.partitionBy("part").orderBy("page_id"))
+    ends = ids.join(F.broadcast(before), "part").withColumn("shard", F.floor((end - F.col("size")) / shard_bytes))
+    starts = {float(r.start) for r in ends.where("page_id is not null").groupBy("shard").agg(F.min("page_id").alias("start")).collect()}
+    pages = Bucketizer(splits=[-math.inf, *sorted(starts or {0.0}), math.inf], inputCol="page_id", outputCol="range", handleInvalid="keep").transform(pages)
+    # No more ids than shards can be this large.
+    large = [(r.page_id, -(-r.size // shard_bytes)) for r in ids.where(F.col("size") > shard_bytes).orderBy("page_id").collect()]
+    count, rows = len(starts) + 3, []
+    for page_id, own in large:
+        rows.append((page_id, count, own))
+        count += own
+    large = F.broadcast(pages.sparkSession.createDataFrame(rows, "large_id long, first int, own int"))
+    apart = F.col("first") + F.pmod(F.xxhash64("digest"), "own").cast("int")
+    placed = pages.join(large, F.col("page_id").eqNullSafe(F.col("large_id")), "left")
+    return placed.withColumn("shard", F.coalesce(apart, F.col("range").cast("int"), F.lit(0))).drop("range", "large_id", "first", "own"), count
 
 
 def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:00Z", shard_bytes: int = SHARD_BYTES, file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -162,11 +181,13 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
     """
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
-    sizes = pages.select("page_id", "digest", "payload_bytes")
+    sizes = stored(pages.select("page_id", "digest", "payload_bytes"), "page-digests")
     first = sizes.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).where("n > 1").drop("n")
     revisits = sizes.join(first, "digest").where("page_id is null or page_id > refers_to").select("page_id", "digest", "refers_to").distinct()
-    placed = _shards(pages, shard_bytes).alias("p").join(revisits.alias("r"), F.expr("p.page_id <=> r.page_id and p.digest = r.digest"), "left").select("p.*", "refers_to")
-    ordered = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "digest")
+    # Payloads are shuffled once: what a page revisits comes to its shard as a row of its own, ahead of it.
+    both = pages.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits, allowMissingColumns=True)
+    placed, shards = _with_shard(both, sizes, shard_bytes)
+    ordered = placed.repartitionById(min(shards, MOST_TASKS), "shard").sortWithinPartitions("shard", "page_id", "digest", F.col("refers_to").asc_nulls_last(), "url")
     pafs.FileSystem.from_uri(folder)[0].create_dir(pafs.FileSystem.from_uri(folder)[1])
     map_batches(ordered, _write(folder, file_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest")
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{folder}/manifest")

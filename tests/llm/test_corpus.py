@@ -37,6 +37,17 @@ def test_archives_give_back_all_pages(spark, workdir):
     assert all(found[i].payload_digest == hashlib.sha256((text or "").encode()).hexdigest() for i, _, text in rows)
 
 
+def test_archive_shards_stay_even_with_odd_ids(spark, workdir):
+    rows = [(i, None, f"{i} " * 500, "x") for i in range(60)] + [(2**60, None, "far", "x")] + [(None, None, f"n{i} " * 500, "x") for i in range(60)] + [(7, None, "7 " * 500, "x")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, payload string")
+    manifest = warc.write_archive(pages, f"{workdir}/odd", shard_bytes=10_000).collect()
+    assert sum(r.records for r in manifest) == len(rows) and len({r.shard for r in manifest}) > 12 and max(r.records for r in manifest) < 25
+    found = warc.read_archive(spark, f"{workdir}/odd").collect()
+    assert sorted(bytes(r.payload).decode() for r in found) == sorted(html for _, _, html, _ in rows)
+    warc.write_archive(pages.limit(0), f"{workdir}/empty")
+    assert warc.read_archive(spark, f"{workdir}/empty").count() == 0
+
+
 def test_sources_come_near_their_targets(documents, words):
     rng = random.Random(4)
     rows = [(i, words(0, rng.randint(0, 300)), None, rng.choice(["a", "a", "a", "b", "c", "d", None])) for i in range(600)] + [(-1, None, None, "a"), (-2, "x", None, "e")]
