@@ -99,6 +99,11 @@ def agg_sql(prefix: str) -> list[str]:
     ]
 
 
+def merge_sql(prefix: str) -> list[str]:
+    """Aggregates that merge stored results of :func:`agg_sql` into those of all their rows."""
+    return [f"{'max' if part == 'bad' else 'sum'}({name}) AS {name}" for part, name in _names(prefix).items()]
+
+
 def parts_sql(x: str, prefix: str) -> list[str]:
     """Single-level aggregate expressions for the exact sum of ``x``.
 

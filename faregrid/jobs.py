@@ -598,6 +598,24 @@ def stale_mart_check(spark: SparkSession, folder: str) -> DataFrame:
     return gold_plan.stale_marts(spark, spark.table(storage.qualified("silver_checked")), marts)
 
 
+def mart_sums_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Marts kept up to date from each delivery's own sums, compared with marts built from all of Silver.
+
+    The deliveries arrive one after the other, the last one twice; one is then withdrawn and delivered again.
+    """
+    from faregrid.plans import mart_sums
+
+    root = storage.run_root(spark, "mart_sums_refresh")
+    zones, small = zone_lookup(spark, folder)
+    trips = lambda *names: silver.build_silver(deliveries.conformed(spark, folder, list(names)), zones, broadcastable=small)
+    last = deliveries.DELIVERIES[-1]
+    for name in (*deliveries.DELIVERIES, last):
+        mart_sums.store_sums(trips(name), f"{root}/sums", name)
+    mart_sums.withdraw_sums(spark, f"{root}/sums", last)
+    mart_sums.store_sums(trips(last), f"{root}/sums", last)
+    return gold_plan.stale_marts(spark, trips(*deliveries.DELIVERIES), mart_sums.refresh_marts(spark, f"{root}/sums", f"{root}/gold"))
+
+
 def delivery_withdrawal(spark: SparkSession, folder: str) -> DataFrame:
     """All layers from every delivery, then the late one taken back out; the daily revenue that is left."""
     from faregrid.plans import refresh

@@ -10,6 +10,8 @@ cheap.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,35 @@ from faregrid.functions import duck, labels, measures, timeparts
 from faregrid.functions.rules import PICKUP
 
 
+def _key_names(keys: list[str]) -> list[str]:
+    return [k.rsplit(" AS ", 1)[-1].strip("`") for k in keys]
+
+
+def partial_sums(df: DataFrame, keys: list[str], measured: dict[str, str], outputs: list[str], trips: str | None = "total_trips", order: list[str] | None = None) -> DataFrame:
+    """Per group the row count and the exact sums behind each measure; sums of separate rows merge exactly."""
+    rows = []
+    for p, c in measured.items():
+        rows.extend(measures.row_sql(c, p))
+    projected = df.selectExpr(*keys, *rows)
+    limbs = []
+    for p in measured:
+        limbs.extend(measures.limb_sql(p))
+    projected = projected.selectExpr(*[f"`{k}`" for k in _key_names(keys)], *limbs)
+    aggs = [f"count(1) AS {trips}"] if trips else []
+    for prefix in measured:
+        aggs.extend(measures.agg_sql(prefix))
+    return projected.groupBy(*_key_names(keys)).agg(*[F.expr(a) for a in aggs])
+
+
+def merged_sums(stored: DataFrame, keys: list[str], measured: dict[str, str], outputs: list[str], trips: str | None = "total_trips", order: list[str] | None = None) -> DataFrame:
+    """The result of :func:`aggregate` from stored :func:`partial_sums` instead of rows."""
+    aggs = [f"sum({trips}) AS {trips}"] if trips else []
+    for prefix in measured:
+        aggs.extend(measures.merge_sql(prefix))
+    out = stored.groupBy(*_key_names(keys)).agg(*[F.expr(a) for a in aggs]).selectExpr(*outputs)
+    return out.orderBy(*sort_columns(order)) if order else out
+
+
 def aggregate(
     df: DataFrame,
     keys: list[str],
@@ -31,20 +62,7 @@ def aggregate(
     prefix to the SQL of its input, and ``outputs`` are final SQL
     expressions over the keys, ``trips`` and :mod:`measures` helpers.
     """
-    key_names = [k.rsplit(" AS ", 1)[-1].strip("`") for k in keys]
-    rows = []
-    for p, c in measured.items():
-        rows.extend(measures.row_sql(c, p))
-    projected = df.selectExpr(*keys, *rows)
-    limbs = []
-    for p in measured:
-        limbs.extend(measures.limb_sql(p))
-    projected = projected.selectExpr(*[f"`{k}`" for k in key_names], *limbs)
-    aggs = [f"count(1) AS {trips}"] if trips else []
-    for prefix in measured:
-        aggs.extend(measures.agg_sql(prefix))
-    out = projected.groupBy(*key_names).agg(*[F.expr(a) for a in aggs])
-    out = out.selectExpr(*outputs)
+    out = partial_sums(df, keys, measured, outputs, trips).selectExpr(*outputs)
     return out.orderBy(*sort_columns(order)) if order else out
 
 
@@ -64,11 +82,14 @@ def sort_columns(specs: list[str]) -> list:
 
 
 # --------------------------------------------------------------------------- marts
+#
+# ``compute`` is :func:`aggregate`, or one of its two halves: :func:`partial_sums` over
+# Silver, :func:`merged_sums` over what that stored.
 
 
-def daily_revenue(silver: DataFrame) -> DataFrame:
+def daily_revenue(silver: DataFrame, compute: Callable[..., DataFrame] = aggregate) -> DataFrame:
     """Trips, fare, revenue, mean distance and duration per pickup day and borough."""
-    return aggregate(
+    return compute(
         silver,
         [f"{timeparts.trip_day_sql(PICKUP)} AS trip_date", "pickup_borough"],
         {"fare": "fare_amount", "rev": "total_amount", "dist": "trip_distance", "dur": "trip_duration_min"},
@@ -85,9 +106,9 @@ def daily_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
-def hourly_demand(silver: DataFrame) -> DataFrame:
+def hourly_demand(silver: DataFrame, compute: Callable[..., DataFrame] = aggregate) -> DataFrame:
     """Trips, mean fare and mean passengers per pickup hour, weekday and borough."""
-    return aggregate(
+    return compute(
         silver,
         [f"hour({PICKUP}) AS pickup_hour", f"dayofweek({PICKUP}) AS day_of_week", "pickup_borough"],
         {"fare": "fare_amount", "pax": "CAST(passenger_count AS DOUBLE)"},
@@ -103,13 +124,13 @@ def hourly_demand(silver: DataFrame) -> DataFrame:
     )
 
 
-def zone_performance(silver: DataFrame) -> DataFrame:
+def zone_performance(silver: DataFrame, compute: Callable[..., DataFrame] = aggregate) -> DataFrame:
     """Trips, revenue, mean fare and distance per pickup zone name and borough.
 
     Grouping is by names, so ids sharing a name merge; unmatched ids form one
     group with NULL names.
     """
-    return aggregate(
+    return compute(
         silver,
         ["pickup_zone", "pickup_borough"],
         {"rev": "total_amount", "fare": "fare_amount", "dist": "trip_distance"},
@@ -125,9 +146,9 @@ def zone_performance(silver: DataFrame) -> DataFrame:
     )
 
 
-def payment_analysis(silver: DataFrame, payment_labels: dict[int, str] | None = None) -> DataFrame:
+def payment_analysis(silver: DataFrame, payment_labels: dict[int, str] | None = None, compute: Callable[..., DataFrame] = aggregate) -> DataFrame:
     """Trips, revenue and mean tip per pickup borough, month and payment label."""
-    return aggregate(
+    return compute(
         silver,
         [
             "pickup_borough",
