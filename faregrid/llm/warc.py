@@ -177,7 +177,8 @@ def write_archive(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:0
     Of pages with equal payloads of at least ``REVISIT_BYTES`` bytes, the one with
     the smallest page_id is a response and the others revisit it; rows that repeat
     that page_id are responses too.  Null html is an empty payload; a null url is
-    written as about:blank.  Pages without page_id come first.  Other columns are ignored.
+    written as about:blank.  Pages without page_id come first, or in
+    shards of their own if they are many.  Other columns are ignored; an empty table gives an empty archive.
     """
     pages = pages.select("page_id", "url", F.encode(F.coalesce("html", F.lit("")), "UTF-8").alias("payload"))
     pages = pages.withColumns({"digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
