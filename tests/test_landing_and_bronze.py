@@ -6,7 +6,7 @@ import os
 import shutil
 
 import pytest
-from landing_files import landing_dir, write_main
+from landing_files import landing_dir, write_early, write_main
 
 from faregrid import schemas
 from faregrid.operators import conform, quality
@@ -105,3 +105,28 @@ def test_full_refresh_supersedes_stream_epoch(spark, workdir):
     write_main(os.path.join(land, "trips_2023-03.parquet"), n=2, start=500)
     ingest.ingest_incremental(spark, land, root, table_name="bronze_stream_t3")
     assert bronze_plan.read_bronze(spark, root).count() == 14
+
+
+def test_deliveries_that_landed_as_folders_are_read_whole(spark, workdir):
+    """Spark writes a table as a folder of files; both routes read all of them, with equal rows."""
+    land, root = os.path.join(workdir, "landing"), os.path.join(workdir, "run")
+    for folder in ("trips_feb.parquet", "archive", "_unfinished.parquet"):
+        os.makedirs(os.path.join(land, folder))
+        write_main(os.path.join(land, folder, "part-0.parquet"), n=5)
+        write_main(os.path.join(land, folder, "part-1.parquet"), n=4, start=50)
+    write_early(os.path.join(land, "trips_jan.parquet"), n=3)
+    with open(os.path.join(land, "trips_feb.parquet", "notes.csv"), "w") as fh:
+        fh.write("a,b\n1,2\n")
+    build = bronze_plan.ingest_full_refresh(spark, land, f"{root}/bronze", "bronze_folders")
+    assert build.rows == 12
+    files = {r._source_file.split("/landing/")[1] for r in quality.source_files(spark.read.parquet(build.path)).collect()}
+    assert files == {"trips_feb.parquet/part-0.parquet", "trips_feb.parquet/part-1.parquet", "trips_jan.parquet"}
+    assert landing.delivery_files(spark, land, "trips{,_feb}.parquet").count() == 2
+    ingest.ingest_incremental(spark, land, f"{root}/stream", "bronze_folders_s")
+    write_main(os.path.join(land, "trips_feb.parquet", "part-2.parquet"), n=2)
+    for _ in range(2):
+        ingest.ingest_incremental(spark, land, f"{root}/stream", "bronze_folders_s")
+    streamed = ingest.read_stream_bronze(spark, f"{root}/stream")
+    assert streamed.count() == 14
+    parity = quality.route_parity(bronze_plan.read_landing(spark, land), streamed).first()
+    assert parity.equal and parity.batch_rows == 14
