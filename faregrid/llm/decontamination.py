@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm.common import documents, map_batches, mix, ngrams, signed, stored, word_hashes
+from faregrid.llm.common import documents, few_rows, map_batches, mix, ngrams, signed, stored, word_hashes
 
 WORDS = 5
 SHARE = 80
@@ -81,7 +81,7 @@ def item_blocks(items: DataFrame, share: int) -> Iterator[Items]:
 
 def _pairs(block: Items, kind: pa.DataType) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             found = [(row, *hit) for row, text in enumerate(batch.column("text").to_pylist()) for hit in block.found(text)]
             if found:
                 rows, items, counts = zip(*found)
@@ -93,7 +93,7 @@ def _pairs(block: Items, kind: pa.DataType) -> Callable:
 
 def _clean(block: Items) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             yield batch.filter(pa.array([not block.found(text) for text in batch.column("text").to_pylist()], pa.bool_()))
 
     return run

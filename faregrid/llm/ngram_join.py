@@ -38,7 +38,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faregrid.llm.common import LAST_ID, components, documents, groups, map_batches, mix, ngrams, signed, stored, utf8, word_hashes
+from faregrid.llm.common import LAST_ID, components, documents, few_rows, groups, map_batches, mix, ngrams, signed, stored, utf8, word_hashes
 
 #: N-grams in a block of a comparison; two blocks are compared in one task.
 BLOCK_NGRAMS = 1_000_000
@@ -100,7 +100,7 @@ class Bands:
 
 def _sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             sets = [gram_set(x, n) for x in utf8(batch.column("text"))]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("row"), pa.array([len(x) for x in sets], pa.int64()), pa.array([set_key(x) for x in sets], pa.int64())], ["doc_id", "row", "n_shingles", "key"])
 
@@ -110,7 +110,7 @@ def _sets(n: int):
 def _subsets(n: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bands, seen = Bands(percent), set()
-        for batch in batches:
+        for batch in few_rows(batches):
             out: list[tuple] = []
             for text in utf8(batch.column("text")):
                 grams = gram_set(text, n)

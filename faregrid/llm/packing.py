@@ -23,7 +23,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
-from faregrid.llm.common import documents, map_batches
+from faregrid.llm.common import documents, few_rows, map_batches
 
 #: Tokens in a row, and rows in a matrix.
 ROW = 2048
@@ -154,7 +154,7 @@ def _pack(ranks: bytes, size: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = Tokens(ranks)
         held, total = [], 0
-        for batch in batches:
+        for batch in few_rows(batches):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 held.append((doc, tokens.of(text or "")))
                 total += len(held[-1][1]) // tokens.kind.itemsize

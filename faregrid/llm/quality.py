@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faregrid.llm.common import documents, map_batches, ngrams, stored, word_hashes
+from faregrid.llm.common import documents, few_rows, map_batches, ngrams, stored, word_hashes
 
 #: Most documents that the scorer learns from, of each kind.
 SAMPLE = 4000
@@ -103,7 +103,7 @@ class Document:
 
 def _beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each text has each beginning; the empty one counts all words."""
-    for batch in batches:
+    for batch in few_rows(batches):
         found = []
         for text in batch.column("text").to_pylist():
             words = words_of((text or "").lower().encode())
@@ -136,7 +136,7 @@ def typical_beginnings(docs: DataFrame, marks: DataFrame) -> frozenset[bytes]:
 
 def _patterns(typical: frozenset[bytes]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             patterns = [Document(x, typical).pattern for x in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(patterns, pa.int32())], ["row", "pattern"])
 
@@ -169,7 +169,7 @@ def label_model(counts: dict[int, int], rounds: int = 100) -> np.ndarray:
 
 def _examples(typical: frozenset[bytes], bad: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             docs = [Document(x, typical) for x in batch.column("text").to_pylist()]
             found = [x.features() for x in docs]
             labels = pa.array([float(bad[x.pattern]) for x in docs], pa.float64())
@@ -191,7 +191,7 @@ def train(examples: list, rounds: int = 8, rate: float = 0.5) -> np.ndarray:
 
 def _score(typical: frozenset[bytes], weights: np.ndarray) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             scores = []
             for text in batch.column("text").to_pylist():
                 places, values = Document(text, typical).features()

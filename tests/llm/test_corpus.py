@@ -5,10 +5,29 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from faregrid.llm import decontamination, fingerprints, language, packing, quality, source_mix, warc
+from faregrid.llm import decontamination, fingerprints, language, ngram_join, packing, quality, source_mix, warc
+
+
+@pytest.mark.parametrize("function", [ngram_join._subsets(5, 80), quality._beginnings, quality._examples(frozenset(), np.zeros(32))], ids=["subsets", "beginnings", "examples"])
+def test_large_batches_of_texts_take_no_more_memory(words, function):
+    def peak(n):
+        texts = [words(200 * i, 200) for i in range(n)]
+        batch = pa.RecordBatch.from_pydict({"text": texts, "toxic": [0] * n, "row": list(range(n))})
+        tracemalloc.start()
+        try:
+            for _ in function(iter([batch])):
+                pass
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    peak(10)
+    assert peak(4000) < 2.5 * peak(500)
 
 
 def test_items_are_found_inside_long_documents(spark, documents, words):
